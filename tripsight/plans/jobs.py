@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripsight.operators import clean as C
 from tripsight.operators import features as FS
 from tripsight.plans import audit, customers, descriptive, diagnostic, inputs, operations
-from tripsight.plans import prescriptive
+from tripsight.plans import prescriptive, segmentation
 from tripsight.sources import tables
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -168,3 +168,39 @@ customer_cancel_reduction_scenario = on_feature_store(prescriptive.customer_canc
 no_driver_reduction_scenario = on_feature_store(prescriptive.no_driver_reduction_scenario)
 hourly_gap_index = on_feature_store(prescriptive.hourly_gap_index)
 prescription_summary = on_feature_store(prescriptive.prescription_summary)
+
+
+# ---- segmentation
+def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RFM scores and segment of every customer."""
+    return segmentation.rfm_scores(inputs.feature_store(spark, data_dir))
+
+
+def rfm_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size and value of each RFM segment with its recommended action."""
+    return segmentation.rfm_segment_summary(rfm_scores(spark, data_dir))
+
+
+def segment_characterisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preferred vehicle, payment and slot, cancel rate and rating per RFM segment."""
+    fs = inputs.feature_store(spark, data_dir)
+    return segmentation.segment_characterisation(fs, segmentation.rfm_scores(fs))
+
+
+customer_cluster_features = on_feature_store(segmentation.customer_cluster_features)
+
+
+def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """K-means cluster of each customer, k chosen by silhouette."""
+    return segmentation.customer_clusters(customer_cluster_features(spark, data_dir))
+
+
+def cluster_projection_2d(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First two principal components of the standardised cluster features."""
+    return segmentation.cluster_projection_2d(customer_cluster_features(spark, data_dir))
+
+
+def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean cluster features per k-means cluster."""
+    feats = customer_cluster_features(spark, data_dir).cache()
+    return segmentation.cluster_profiles(feats, segmentation.customer_clusters(feats))
