@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tripsight.operators import clean as C
 from tripsight.operators import features as FS
 from tripsight.plans import audit, customers, descriptive, diagnostic, inputs, operations
-from tripsight.plans import prescriptive, segmentation
+from tripsight.operators.history import add_customer_history
+from tripsight.plans import predictive, prescriptive, segmentation
 from tripsight.sources import tables
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -204,3 +205,78 @@ def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean cluster features per k-means cluster."""
     feats = customer_cluster_features(spark, data_dir).cache()
     return segmentation.cluster_profiles(feats, segmentation.customer_clusters(feats))
+
+
+# ---- predictive
+def rolling_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feature-store row with the customer's earlier rides and their rates."""
+    return add_customer_history(inputs.feature_store(spark, data_dir))
+
+
+completion_split_profile = on_feature_store(predictive.completion_split_profile)
+location_target_encoding = on_feature_store(predictive.location_target_encoding)
+completion_feature_matrix = on_feature_store(predictive.completion_feature_matrix)
+
+
+def feature_null_leak_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed share where each completion feature is null versus present."""
+    return predictive.feature_null_leak_audit(completion_feature_matrix(spark, data_dir))
+
+
+def _completion(spark: SparkSession, data_dir: str):
+    matrix = completion_feature_matrix(spark, data_dir)
+    key = (spark.sparkContext.applicationId, data_dir)
+    models = predictive.fit_completion_models(matrix, cache_key=key)
+    return matrix, models
+
+
+def completion_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test-row completion probabilities of the logistic and random-forest models."""
+    matrix, models = _completion(spark, data_dir)
+    return predictive.score_completion(matrix, models)
+
+
+def completion_classifier_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """AUC, average precision, per-class precision/recall/F1 and confusion counts."""
+    return predictive.completion_classifier_metrics(completion_classifiers(spark, data_dir))
+
+
+def completion_roc_pr_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC and precision-recall curve points of both completion models."""
+    return predictive.completion_roc_pr_curves(completion_classifiers(spark, data_dir))
+
+
+def model_comparison_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """AUC bands and the second-stage decision."""
+    return predictive.model_comparison_gate(completion_classifier_metrics(spark, data_dir))
+
+
+def completion_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top fifteen random-forest features by impurity importance."""
+    _, models = _completion(spark, data_dir)
+    rows = predictive.feature_importances(models["random_forest"])
+    return spark.createDataFrame(rows, "rank int, feature string, importance double")
+
+
+def _fare(spark: SparkSession, data_dir: str):
+    matrix = predictive.fare_matrix(inputs.feature_store(spark, data_dir))
+    key = (spark.sparkContext.applicationId, data_dir)
+    models = predictive.fit_fare_models(matrix, cache_key=key)
+    return matrix, predictive.fare_predictions(matrix, models)
+
+
+def fare_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test error of the linear and random-forest fare models."""
+    matrix, preds = _fare(spark, data_dir)
+    return predictive.fare_model_report(matrix, preds)
+
+
+def fare_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual and predicted fare with the residual per model and test ride."""
+    return _fare(spark, data_dir)[1]
+
+
+def score_ride_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completion probability of each incoming ride request."""
+    return predictive.score_ride_requests(inputs.feature_store(spark, data_dir),
+                                          tables.requests(spark, data_dir))
