@@ -17,7 +17,9 @@ from tripsight.operators import features as FS
 from tripsight.plans import audit, customers, descriptive, diagnostic, inputs, operations
 from tripsight.operators.history import add_customer_history
 from tripsight.plans import predictive, prescriptive, segmentation
+from tripsight.session import scratch_path
 from tripsight.sources import tables
+from tripsight.streaming import bookings as streams
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -280,3 +282,26 @@ def score_ride_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completion probability of each incoming ride request."""
     return predictive.score_ride_requests(inputs.feature_store(spark, data_dir),
                                           tables.requests(spark, data_dir))
+
+
+# ---- streaming
+def stream_clean_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the export as a stream of arriving files and return the cleaned rows.
+
+    Output and progress go to a new folder under the session's shared
+    checkpoint folder.
+    """
+    run = scratch_path(spark, "stream-clean")
+    q = streams.start_clean_stream(spark, tables.table_path(data_dir, tables.BOOKINGS),
+                                   f"{run}/out", f"{run}/checkpoint")
+    q.awaitTermination()
+    return streams.read_stream_output(spark, f"{run}/out", "cleaned")
+
+
+def stream_hourly_booking_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly booking counts by status maintained from the arriving export stream."""
+    run = scratch_path(spark, "stream-hourly")
+    q = streams.start_hourly_counts_stream(spark, tables.table_path(data_dir, tables.BOOKINGS),
+                                           f"{run}/out", f"{run}/checkpoint")
+    q.awaitTermination()
+    return streams.read_hourly_counts(spark, f"{run}/out")
