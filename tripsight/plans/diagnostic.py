@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tripsight import schema as S
 from tripsight.functions import expressions as E
 from tripsight.operators import metrics as M
+from tripsight.plans.inputs import FEATURE_STORE_SQL as _FS
 
 
 
@@ -256,3 +257,105 @@ def wait_vs_rating_bands(fs: DataFrame) -> DataFrame:
              .filter(F.col("vtat_band").isNotNull())
              .select("vtat_band", F.col("band_order").cast("int"), "rides",
                      "avg_customer_rating", "avg_driver_rating", "pearson_r"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+def _rate_sql(dims: dict, pred: str, count_name: str, pct_name: str) -> str:
+    parts = "\n        UNION ALL ".join(
+        f"SELECT '{name}' AS dimension, CAST({col} AS VARCHAR) AS value, ({pred}) AS hit FROM fs"
+        for name, col in dims.items())
+    return _FS + f"""
+, u AS ({parts})
+SELECT dimension, value, count(*) AS bookings, count_if(coalesce(hit, false)) AS {count_name},
+       count_if(coalesce(hit, false)) * 100.0 / count(*) AS {pct_name}
+FROM u WHERE value IS NOT NULL GROUP BY dimension, value"""
+
+
+CANCEL_RATE_BY_DIMENSION_SQL = _rate_sql(
+    {"vehicle_type": "vehicle_type", "time_slot": "time_slot", "day_of_week": "day_of_week"},
+    "is_cancelled", "cancelled", "cancel_rate_pct")
+
+NO_DRIVER_RATE_BY_DIMENSION_SQL = _rate_sql(
+    {"vehicle_type": "vehicle_type", "time_slot": "time_slot", "month": "month",
+     "pickup_zone": "pickup_zone"},
+    "booking_status = 'No Driver Found'", "no_driver", "no_driver_pct")
+
+INCOMPLETE_RATE_BY_DIMENSION_SQL = _rate_sql(
+    {"vehicle_type": "vehicle_type", "time_slot": "time_slot"},
+    "booking_status = 'Incomplete'", "incomplete", "incomplete_pct")
+
+WAIT_TIMES_BY_DIMENSION_SQL = _FS + """
+, u AS (SELECT 'vehicle_type' AS dimension, vehicle_type AS value, avg_vtat, avg_ctat FROM fs
+        UNION ALL SELECT 'time_slot', time_slot, avg_vtat, avg_ctat FROM fs)
+SELECT dimension, value, count(*) AS bookings, avg(avg_vtat) AS avg_vtat, avg(avg_ctat) AS avg_ctat
+FROM u WHERE value IS NOT NULL GROUP BY dimension, value"""
+
+LOW_RATED_RIDES_SQL = _FS + """
+, done AS (SELECT * FROM fs WHERE is_completed)
+SELECT vehicle_type, count(*) AS completed, count_if(driver_rating < 4.0) AS low_rated,
+       count_if(driver_rating < 4.0) * 100.0 / count(*) AS low_rated_pct
+FROM done WHERE vehicle_type IS NOT NULL GROUP BY vehicle_type
+UNION ALL
+SELECT NULL, count(*), count_if(driver_rating < 4.0), count_if(driver_rating < 4.0) * 100.0 / count(*)
+FROM done"""
+
+METRIC_CORRELATIONS_SQL = _FS + """
+SELECT 'booking_value~driver_rating' AS pair,
+       count_if(is_completed AND booking_value IS NOT NULL AND driver_rating IS NOT NULL) AS n,
+       corr(CASE WHEN is_completed THEN booking_value END, CASE WHEN is_completed THEN driver_rating END) AS r
+FROM fs
+UNION ALL
+SELECT 'avg_vtat~customer_rating', count_if(avg_vtat IS NOT NULL AND customer_rating IS NOT NULL),
+       corr(avg_vtat, customer_rating) FROM fs
+UNION ALL
+SELECT 'ride_distance~customer_rating',
+       count_if(is_completed AND ride_distance IS NOT NULL AND customer_rating IS NOT NULL),
+       corr(CASE WHEN is_completed THEN ride_distance END, CASE WHEN is_completed THEN customer_rating END)
+FROM fs"""
+
+FARE_PER_KM_BY_VEHICLE_SQL = _FS + """
+SELECT vehicle_type, count(*) AS rides, avg(fare_per_km) AS avg_fare_per_km
+FROM fs WHERE is_completed AND vehicle_type IS NOT NULL GROUP BY vehicle_type"""
+
+VEHICLE_DIAGNOSTICS_SQL = _FS + """
+SELECT vehicle_type,
+       count_if(is_cancelled) * 100.0 / count(*) AS canc_rate_pct,
+       count_if(booking_status = 'No Driver Found') * 100.0 / count(*) AS ndf_rate_pct,
+       count_if(booking_status = 'Incomplete') * 100.0 / count(*) AS inc_rate_pct,
+       avg(avg_vtat) AS avg_vtat_min, avg(avg_ctat) AS avg_ctat_min,
+       avg(CASE WHEN is_completed THEN fare_per_km END) AS avg_fare_per_km
+FROM fs WHERE vehicle_type IS NOT NULL GROUP BY vehicle_type"""
+
+CANCEL_RATE_BY_PICKUP_ZONE_SQL = _FS + """
+SELECT pickup_zone, count(*) AS bookings,
+       count_if(booking_status = 'Cancelled by Customer') AS cust_cancelled,
+       count_if(booking_status = 'Cancelled by Driver') AS drv_cancelled,
+       (count_if(booking_status = 'Cancelled by Customer') + count_if(booking_status = 'Cancelled by Driver')) * 100.0 / count(*) AS cancel_pct,
+       count_if(booking_status = 'Cancelled by Customer') * 100.0 / count(*) AS cust_cancel_pct,
+       count_if(booking_status = 'Cancelled by Driver') * 100.0 / count(*) AS drv_cancel_pct
+FROM fs GROUP BY pickup_zone"""
+
+CANCELLATION_REASONS_SQL = _FS + """
+SELECT kind, reason, rows, rows * 100.0 / sum(rows) OVER (PARTITION BY kind) AS share_pct FROM (
+  SELECT kind, reason, count(*) AS rows FROM (
+    SELECT CASE booking_status WHEN 'Cancelled by Customer' THEN 'customer'
+                               WHEN 'Cancelled by Driver' THEN 'driver'
+                               WHEN 'Incomplete' THEN 'incomplete' END AS kind,
+           CASE booking_status WHEN 'Cancelled by Customer' THEN customer_cancel_reason
+                               WHEN 'Cancelled by Driver' THEN driver_cancel_reason
+                               WHEN 'Incomplete' THEN incomplete_reason END AS reason
+    FROM fs) x
+  WHERE kind IS NOT NULL AND reason IS NOT NULL GROUP BY kind, reason) y"""
+
+FARE_BOX_STATS_SQL = _FS + """
+, d AS (SELECT * FROM fs WHERE is_completed AND booking_value IS NOT NULL AND vehicle_type IS NOT NULL),
+  g AS (SELECT vehicle_type, count(*) AS n, avg(booking_value) AS mean, stddev_samp(booking_value) AS std,
+               min(booking_value) AS min, quantile_cont(booking_value, 0.25) AS q1,
+               quantile_cont(booking_value, 0.5) AS median, quantile_cont(booking_value, 0.75) AS q3,
+               max(booking_value) AS max
+        FROM d GROUP BY vehicle_type)
+SELECT g.*, q1 - 1.5 * (q3 - q1) AS lower_fence, q3 + 1.5 * (q3 - q1) AS upper_fence,
+       (SELECT count(*) FROM d WHERE d.vehicle_type = g.vehicle_type AND d.booking_value < q1 - 1.5 * (q3 - q1)) AS outliers_low,
+       (SELECT count(*) FROM d WHERE d.vehicle_type = g.vehicle_type AND d.booking_value > q3 + 1.5 * (q3 - q1)) AS outliers_high
+FROM g"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tripsight import schema as S
 from tripsight.functions import expressions as E
 from tripsight.operators import metrics as M
+from tripsight.plans.inputs import FEATURE_STORE_SQL as _FS
 
 
 # Failure kinds in report order; the dashboard's failure total leaves out Incomplete.
@@ -289,3 +290,146 @@ def location_zone_gbv(fs: DataFrame) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("level")
                                .orderBy(F.col("gbv").desc(), F.col("key_value").asc()))
     return g.withColumn("rank", rank.cast("int"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+FAILURE_LANDSCAPE_SQL = _FS + """
+, k AS (SELECT * FROM (VALUES ('Cancelled by Customer', 1, true), ('Cancelled by Driver', 2, true),
+                              ('No Driver Found', 3, true), ('Incomplete', 4, false))
+        AS k(failure_kind, kind_order, in_dashboard_total)),
+  tot AS (SELECT count(*) AS total,
+                 count_if(booking_status IN ('Cancelled by Customer', 'Cancelled by Driver',
+                                             'No Driver Found', 'Incomplete')) AS fails FROM fs)
+SELECT failure_kind, kind_order,
+       (SELECT count(*) FROM fs WHERE booking_status = failure_kind) AS bookings,
+       (SELECT count(*) FROM fs WHERE booking_status = failure_kind) * 100.0 / total AS pct_of_total,
+       total AS total_bookings, fails * 100.0 / total AS failure_rate_pct, in_dashboard_total
+FROM k, tot"""
+
+CANCEL_WAIT_GAP_SQL = _FS + """
+SELECT count(avg_vtat) AS dispatched, avg(avg_vtat) AS avg_vtat_all,
+       count_if(booking_status = 'Cancelled by Customer' AND avg_vtat IS NOT NULL) AS cust_cancelled,
+       avg(CASE WHEN booking_status = 'Cancelled by Customer' THEN avg_vtat END) AS avg_vtat_cust_cancel,
+       avg(CASE WHEN booking_status = 'Cancelled by Customer' THEN avg_vtat END) - avg(avg_vtat) AS difference_min
+FROM fs"""
+
+MONTHLY_CANCEL_RATES_SQL = _FS + """
+SELECT month, count(*) AS bookings, count_if(booking_status = 'Cancelled by Customer') AS cust_cancelled,
+       count_if(is_cancelled) AS cancelled,
+       count_if(booking_status = 'Cancelled by Customer') * 100.0 / count(*) AS cust_cancel_pct,
+       count_if(is_cancelled) * 100.0 / count(*) AS cancel_pct
+FROM fs WHERE month IS NOT NULL GROUP BY month"""
+
+CANCEL_RATE_BY_PARTY_AND_VEHICLE_SQL = _FS + """
+SELECT vehicle_type, count(*) AS total,
+       count_if(booking_status = 'Cancelled by Customer') AS canc_cust,
+       count_if(booking_status = 'Cancelled by Driver') AS canc_drv,
+       count_if(booking_status = 'Cancelled by Customer') * 100.0 / count(*) AS cust_pct,
+       count_if(booking_status = 'Cancelled by Driver') * 100.0 / count(*) AS drv_pct,
+       count_if(booking_status = 'Cancelled by Customer') * 100.0 / count(*)
+         + count_if(booking_status = 'Cancelled by Driver') * 100.0 / count(*) AS cancel_pct
+FROM fs WHERE vehicle_type IS NOT NULL GROUP BY vehicle_type"""
+
+_SLOT_ORDER_SQL = """CASE time_slot WHEN 'Early Morning' THEN 1 WHEN 'Morning' THEN 2
+  WHEN 'Afternoon' THEN 3 WHEN 'Evening' THEN 4 WHEN 'Night' THEN 5 WHEN 'Late Night' THEN 6 END"""
+
+CANCEL_RATE_BY_SLOT_AND_WEEKEND_SQL = _FS + f"""
+SELECT time_slot, {_SLOT_ORDER_SQL} AS slot_order, is_weekend, count(*) AS bookings,
+       count_if(is_cancelled) AS cancelled, count_if(is_cancelled) * 100.0 / count(*) AS cancel_pct,
+       count_if(booking_status = 'No Driver Found') AS ndf,
+       count_if(booking_status = 'No Driver Found') * 100.0 / count(*) AS ndf_pct
+FROM fs WHERE time_slot IS NOT NULL GROUP BY time_slot, is_weekend"""
+
+HOURLY_STATS_SQL = _FS + """
+SELECT hour, count(*) AS bookings, count_if(is_completed) AS completed, count_if(is_cancelled) AS cancelled,
+       avg(avg_vtat) AS avg_vtat, avg(booking_value) AS avg_fare,
+       count_if(is_completed) * 100.0 / count(*) AS completion_rate_pct,
+       count_if(is_cancelled) * 100.0 / count(*) AS cancel_rate_pct
+FROM fs WHERE hour IS NOT NULL GROUP BY hour"""
+
+WEEKDAY_STATS_SQL = _FS + """
+SELECT day_name, day_of_week, count(*) AS bookings, count_if(is_completed) AS completed,
+       coalesce(sum(booking_value), 0) AS gbv, count_if(is_completed) * 100.0 / count(*) AS completion_rate_pct,
+       CASE WHEN count_if(is_completed) > 0 THEN coalesce(sum(booking_value), 0) / count_if(is_completed) END AS avg_fare
+FROM fs WHERE day_name IS NOT NULL GROUP BY day_name, day_of_week"""
+
+MONTHLY_STATS_SQL = _FS + """
+SELECT month, month_name, count(*) AS bookings, count_if(is_completed) AS completed,
+       coalesce(sum(booking_value), 0) AS gbv, avg(booking_value) AS avg_fare,
+       count_if(is_completed) * 100.0 / count(*) AS completion_rate_pct
+FROM fs WHERE month IS NOT NULL GROUP BY month, month_name"""
+
+SLOT_STATS_SQL = _FS + f"""
+SELECT time_slot, {_SLOT_ORDER_SQL} AS slot_order, count(*) AS bookings,
+       count_if(is_completed) AS completed, avg(avg_vtat) AS avg_vtat, avg(booking_value) AS avg_fare,
+       avg(driver_rating) AS avg_driver_rating, count_if(is_completed) * 100.0 / count(*) AS completion_rate_pct
+FROM fs WHERE time_slot IS NOT NULL GROUP BY time_slot"""
+
+WEEKEND_VS_WEEKDAY_SQL = _FS + """
+SELECT CASE WHEN is_weekend THEN 'Weekend' ELSE 'Weekday' END AS day_type, count(*) AS bookings,
+       count_if(is_completed) AS completed, coalesce(sum(booking_value), 0) AS gbv,
+       avg(booking_value) AS avg_fare, count_if(is_completed) * 100.0 / count(*) AS completion_rate_pct,
+       count(*) * 1.0 / count(DISTINCT date_only) AS bookings_per_day
+FROM fs GROUP BY 1"""
+
+HOUR_WEEKDAY_HEATMAP_SQL = _FS + """
+SELECT h.hour, d.day_of_week,
+       (SELECT count(*) FROM fs WHERE fs.booking_ts IS NOT NULL AND fs.hour = h.hour
+                                  AND fs.day_of_week = d.day_of_week) AS bookings
+FROM range(24) h(hour), range(7) d(day_of_week)"""
+
+GAP_INDEX_HOUR_WEEKDAY_SQL = _FS + """
+SELECT day_of_week, day_name, hour, count(*) AS bookings, count_if(is_completed) AS completed,
+       round(count(*) * 1.0 / greatest(count_if(is_completed), 1), 2) AS gap_index,
+       round(count(*) * 1.0 / greatest(count_if(is_completed), 1), 2) > 1.5 AS low_completion
+FROM fs WHERE booking_ts IS NOT NULL GROUP BY day_of_week, day_name, hour"""
+
+VEHICLE_SUPPLY_DEMAND_SQL = _FS + """
+SELECT vehicle_type, count(*) AS total_bookings, count_if(is_completed) AS completed,
+       count_if(booking_status = 'No Driver Found') AS ndf,
+       count_if(booking_status = 'Cancelled by Driver') AS cancelled_driver,
+       count_if(booking_status = 'Cancelled by Customer') AS cancelled_cust,
+       avg(avg_vtat) AS avg_vtat, avg(avg_ctat) AS avg_ctat,
+       count_if(is_completed) * 100.0 / count(*) AS completion_rate_pct,
+       count_if(booking_status = 'No Driver Found') * 100.0 / count(*) AS ndf_rate_pct,
+       count_if(booking_status = 'Cancelled by Driver') * 100.0 / count(*) AS driver_cancel_pct,
+       count_if(booking_status = 'Cancelled by Customer') * 100.0 / count(*) AS cust_cancel_pct
+FROM fs WHERE vehicle_type IS NOT NULL GROUP BY vehicle_type"""
+
+FARE_BY_SLOT_SQL = _FS + f"""
+SELECT time_slot, {_SLOT_ORDER_SQL} AS slot_order, count(*) AS rides, avg(booking_value) AS avg_fare
+FROM fs WHERE is_completed AND time_slot IS NOT NULL GROUP BY time_slot"""
+
+VEHICLE_SERVICE_QUALITY_SQL = _FS + """
+SELECT vehicle_type, count(*) AS completed, avg(driver_rating) AS avg_driver_rating,
+       avg(customer_rating) AS avg_customer_rating, avg(ride_distance) AS avg_ride_distance,
+       avg(booking_value) AS avg_booking_value, coalesce(sum(booking_value), 0) AS gbv,
+       coalesce(sum(booking_value), 0) / count(*) AS gbv_per_completed_ride
+FROM fs WHERE is_completed AND vehicle_type IS NOT NULL GROUP BY vehicle_type"""
+
+FARE_DISTRIBUTION_BY_SLOT_SQL = _FS + f"""
+SELECT time_slot, {_SLOT_ORDER_SQL} AS slot_order, count(*) AS n, avg(booking_value) AS mean,
+       stddev_samp(booking_value) AS std, min(booking_value) AS min,
+       quantile_cont(booking_value, 0.25) AS q1, quantile_cont(booking_value, 0.5) AS median,
+       quantile_cont(booking_value, 0.75) AS q3, max(booking_value) AS max
+FROM fs WHERE is_completed AND booking_value IS NOT NULL AND time_slot IS NOT NULL GROUP BY time_slot"""
+
+ZONE_VOLUME_SQL = _FS + """
+SELECT pickup_zone, count(*) AS bookings, count(*) * 100.0 / sum(count(*)) OVER () AS share_pct
+FROM fs GROUP BY pickup_zone"""
+
+LOCATION_PERFORMANCE_SQL = _FS + """
+SELECT pickup_location, count(*) AS total_rides, count_if(is_completed) AS completed,
+       avg(booking_value) AS avg_booking_value, avg(avg_vtat) AS avg_vtat,
+       count_if(booking_status = 'No Driver Found') AS ndf_count,
+       count_if(is_completed) * 100.0 / count(*) AS completion_rate_pct,
+       count_if(booking_status = 'No Driver Found') * 100.0 / count(*) AS ndf_rate_pct
+FROM fs WHERE pickup_location IS NOT NULL GROUP BY pickup_location"""
+
+ZONE_FLOW_SQL = _FS + """
+SELECT pickup_zone, drop_zone, count(*) AS bookings, pickup_zone = drop_zone AS intra_zone,
+       count(*) * 100.0 / sum(count(*)) OVER () AS share_pct,
+       sum(CASE WHEN pickup_zone = drop_zone THEN count(*) ELSE 0 END) OVER () * 100.0
+         / sum(count(*)) OVER () AS intra_share_pct
+FROM fs GROUP BY pickup_zone, drop_zone"""

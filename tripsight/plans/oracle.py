@@ -1,7 +1,67 @@
-"""DuckDB SQL stating what a query returns, for checking the Spark jobs."""
+"""DuckDB SQL stating what report queries return, keyed by query name.
+
+Each statement reads views named ``ride_bookings`` and ``location_zones``
+(the raw tables) and is written independently of the DataFrame code, so
+comparing the two checks both cleaning and the report.
+"""
 
 from __future__ import annotations
 
+from tripsight.plans import customers as CU
+from tripsight.plans import descriptive as DE
+from tripsight.plans import diagnostic as DI
+from tripsight.plans import operations as OP
+from tripsight.plans import prescriptive as PR
+
 
 def all_sql() -> dict[str, str]:
-    return {}
+    return {
+        "status_distribution": DE.STATUS_DISTRIBUTION_SQL,
+        "kpi_summary": DE.KPI_SUMMARY_SQL,
+        "monthly_completion": DE.MONTHLY_COMPLETION_SQL,
+        "status_month_crosstab": DE.STATUS_MONTH_CROSSTAB_SQL,
+        "vehicle_stats": DE.VEHICLE_STATS_SQL,
+        "monthly_gbv": DE.MONTHLY_GBV_SQL,
+        "gbv_by_vehicle_and_payment": DE.GBV_BY_VEHICLE_AND_PAYMENT_SQL,
+        "payment_mix": DE.PAYMENT_MIX_SQL,
+        "dashboard_vehicle_table": DE.DASHBOARD_VEHICLE_TABLE_SQL,
+        "monthly_volume_change": DE.MONTHLY_VOLUME_CHANGE_SQL,
+        "top_locations_and_routes": DE.TOP_LOCATIONS_AND_ROUTES_SQL,
+        "cancel_rate_by_dimension": DI.CANCEL_RATE_BY_DIMENSION_SQL,
+        "no_driver_rate_by_dimension": DI.NO_DRIVER_RATE_BY_DIMENSION_SQL,
+        "incomplete_rate_by_dimension": DI.INCOMPLETE_RATE_BY_DIMENSION_SQL,
+        "wait_times_by_dimension": DI.WAIT_TIMES_BY_DIMENSION_SQL,
+        "low_rated_rides": DI.LOW_RATED_RIDES_SQL,
+        "metric_correlations": DI.METRIC_CORRELATIONS_SQL,
+        "fare_per_km_by_vehicle": DI.FARE_PER_KM_BY_VEHICLE_SQL,
+        "vehicle_diagnostics": DI.VEHICLE_DIAGNOSTICS_SQL,
+        "cancel_rate_by_pickup_zone": DI.CANCEL_RATE_BY_PICKUP_ZONE_SQL,
+        "cancellation_reasons": DI.CANCELLATION_REASONS_SQL,
+        "fare_box_stats": DI.FARE_BOX_STATS_SQL,
+        "failure_landscape": OP.FAILURE_LANDSCAPE_SQL,
+        "cancel_wait_gap": OP.CANCEL_WAIT_GAP_SQL,
+        "monthly_cancel_rates": OP.MONTHLY_CANCEL_RATES_SQL,
+        "cancel_rate_by_party_and_vehicle": OP.CANCEL_RATE_BY_PARTY_AND_VEHICLE_SQL,
+        "cancel_rate_by_slot_and_weekend": OP.CANCEL_RATE_BY_SLOT_AND_WEEKEND_SQL,
+        "hourly_stats": OP.HOURLY_STATS_SQL,
+        "weekday_stats": OP.WEEKDAY_STATS_SQL,
+        "monthly_stats": OP.MONTHLY_STATS_SQL,
+        "slot_stats": OP.SLOT_STATS_SQL,
+        "weekend_vs_weekday": OP.WEEKEND_VS_WEEKDAY_SQL,
+        "hour_weekday_heatmap": OP.HOUR_WEEKDAY_HEATMAP_SQL,
+        "gap_index_hour_weekday": OP.GAP_INDEX_HOUR_WEEKDAY_SQL,
+        "vehicle_supply_demand": OP.VEHICLE_SUPPLY_DEMAND_SQL,
+        "fare_by_slot": OP.FARE_BY_SLOT_SQL,
+        "vehicle_service_quality": OP.VEHICLE_SERVICE_QUALITY_SQL,
+        "fare_distribution_by_slot": OP.FARE_DISTRIBUTION_BY_SLOT_SQL,
+        "zone_volume": OP.ZONE_VOLUME_SQL,
+        "location_performance": OP.LOCATION_PERFORMANCE_SQL,
+        "zone_flow": OP.ZONE_FLOW_SQL,
+        "rides_per_customer_buckets": CU.RIDES_PER_CUSTOMER_BUCKETS_SQL,
+        "rides_per_customer_distribution": CU.RIDES_PER_CUSTOMER_DISTRIBUTION_SQL,
+        "cohort_gbv": CU.COHORT_GBV_SQL,
+        "cohort_retention": CU.COHORT_RETENTION_SQL,
+        "cancelled_revenue_upper_bound": PR.CANCELLED_REVENUE_UPPER_BOUND_SQL,
+        "customer_cancel_reduction_scenario": PR.CUSTOMER_CANCEL_REDUCTION_SCENARIO_SQL,
+        "hourly_gap_index": PR.HOURLY_GAP_INDEX_SQL,
+    }
