@@ -1,0 +1,21 @@
+"""Input parallelism."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_input(df: DataFrame, key: str, min_partitions: int | None = None) -> DataFrame:
+    """Hash-repartition on ``key`` when the scan yields fewer splits than there are cores.
+
+    A few large input files (one row group per task) would otherwise leave
+    most cores idle during row-by-row cleaning. Large inputs already have
+    many splits and pass through unchanged, so no extra shuffle is added
+    at scale. Hashing a column (not round-robin) keeps retried tasks
+    deterministic.
+    """
+    spark = df.sparkSession
+    target = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, key)

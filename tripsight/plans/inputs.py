@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripsight.operators import clean as C
 from tripsight.operators import features as FS
+from tripsight.operators.partitioning import spread_input
 from tripsight.sources import tables
 
 
 def typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned rows before quarantine (every export row)."""
-    return C.typed_bookings(tables.bookings(spark, data_dir))
+    return C.typed_bookings(spread_input(tables.bookings(spark, data_dir), "booking_id"))
 
 
 def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -171,6 +171,8 @@ customer_cancel_reduction_scenario = on_feature_store(prescriptive.customer_canc
 no_driver_reduction_scenario = on_feature_store(prescriptive.no_driver_reduction_scenario)
 hourly_gap_index = on_feature_store(prescriptive.hourly_gap_index)
 prescription_summary = on_feature_store(prescriptive.prescription_summary)
+cash_heavy_routes = on_feature_store(prescriptive.cash_heavy_routes)
+undersupplied_vehicles = on_feature_store(prescriptive.undersupplied_vehicles)
 
 
 # ---- segmentation

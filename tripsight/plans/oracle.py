@@ -64,4 +64,6 @@ def all_sql() -> dict[str, str]:
         "cancelled_revenue_upper_bound": PR.CANCELLED_REVENUE_UPPER_BOUND_SQL,
         "customer_cancel_reduction_scenario": PR.CUSTOMER_CANCEL_REDUCTION_SCENARIO_SQL,
         "hourly_gap_index": PR.HOURLY_GAP_INDEX_SQL,
+        "cash_heavy_routes": PR.CASH_HEAVY_ROUTES_SQL,
+        "undersupplied_vehicles": PR.UNDERSUPPLIED_VEHICLES_SQL,
     }
