@@ -25,10 +25,22 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def duck(data_root):
+def duck_for(data_root):
+    """DuckDB connection with the raw tables of one data folder as views (one per folder)."""
     import duckdb
-    con = duckdb.connect()
-    d = data_root / "sf0.01"
-    for t in ("ride_bookings", "location_zones", "ride_requests"):
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{d}/{t}.parquet')")
-    return con
+    cons = {}
+
+    def connect(folder: str):
+        if folder not in cons:
+            con = duckdb.connect()
+            d = data_root / folder
+            for t in ("ride_bookings", "location_zones", "ride_requests"):
+                con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{d}/{t}.parquet')")
+            cons[folder] = con
+        return cons[folder]
+    return connect
+
+
+@pytest.fixture(scope="session")
+def duck(duck_for):
+    return duck_for("sf0.01")
