@@ -180,6 +180,20 @@ def cancel_rate_by_pickup_zone(fs: DataFrame) -> DataFrame:
                     E.pct(F.col("drv_cancelled"), b).alias("drv_cancel_pct"))
 
 
+def wait_times_by_pickup_zone(fs: DataFrame) -> DataFrame:
+    """Mean arrival and trip time per pickup zone ('Unknown' included).
+
+    Arrival time is averaged over the bookings that were dispatched (a
+    vehicle was on its way); trip time over those that record one.
+    """
+    return (fs.groupBy("pickup_zone")
+              .agg(F.count(F.lit(1)).alias("bookings"),
+                   F.count("avg_vtat").alias("with_vtat"),
+                   F.avg("avg_vtat").alias("avg_vtat"),
+                   F.count("avg_ctat").alias("with_ctat"),
+                   F.avg("avg_ctat").alias("avg_ctat")))
+
+
 def wait_distribution_by_dimension(fs: DataFrame) -> DataFrame:
     """Exact distribution of arrival and trip time by vehicle, slot and pickup zone."""
     probs = [0.25, 0.5, 0.75, 0.9]
@@ -336,6 +350,11 @@ SELECT pickup_zone, count(*) AS bookings,
        count_if(booking_status = 'Cancelled by Driver') * 100.0 / count(*) AS drv_cancel_pct
 FROM fs GROUP BY pickup_zone"""
 
+WAIT_TIMES_BY_PICKUP_ZONE_SQL = _FS + """
+SELECT pickup_zone, count(*) AS bookings, count(avg_vtat) AS with_vtat, avg(avg_vtat) AS avg_vtat,
+       count(avg_ctat) AS with_ctat, avg(avg_ctat) AS avg_ctat
+FROM fs GROUP BY pickup_zone"""
+
 CANCELLATION_REASONS_SQL = _FS + """
 SELECT kind, reason, rows, rows * 100.0 / sum(rows) OVER (PARTITION BY kind) AS share_pct FROM (
   SELECT kind, reason, count(*) AS rows FROM (

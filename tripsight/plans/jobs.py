@@ -109,6 +109,7 @@ fare_per_km_by_vehicle = on_feature_store(diagnostic.fare_per_km_by_vehicle)
 route_gbv_concentration = on_feature_store(diagnostic.route_gbv_concentration)
 vehicle_diagnostics = on_feature_store(diagnostic.vehicle_diagnostics)
 cancel_rate_by_pickup_zone = on_feature_store(diagnostic.cancel_rate_by_pickup_zone)
+wait_times_by_pickup_zone = on_feature_store(diagnostic.wait_times_by_pickup_zone)
 wait_distribution_by_dimension = on_feature_store(diagnostic.wait_distribution_by_dimension)
 low_rated_routes = on_feature_store(diagnostic.low_rated_routes)
 wait_vs_rating_bands = on_feature_store(diagnostic.wait_vs_rating_bands)

@@ -36,6 +36,7 @@ def all_sql() -> dict[str, str]:
         "fare_per_km_by_vehicle": DI.FARE_PER_KM_BY_VEHICLE_SQL,
         "vehicle_diagnostics": DI.VEHICLE_DIAGNOSTICS_SQL,
         "cancel_rate_by_pickup_zone": DI.CANCEL_RATE_BY_PICKUP_ZONE_SQL,
+        "wait_times_by_pickup_zone": DI.WAIT_TIMES_BY_PICKUP_ZONE_SQL,
         "cancellation_reasons": DI.CANCELLATION_REASONS_SQL,
         "fare_box_stats": DI.FARE_BOX_STATS_SQL,
         "failure_landscape": OP.FAILURE_LANDSCAPE_SQL,
