@@ -77,13 +77,15 @@ def sum_or_zero(c: str | Column) -> Column:
 
 
 def time_slot(hour: str | Column) -> Column:
-    """Named slot of the day for an hour 0-23; null hour gives null."""
-    h = col(hour)
-    expr = None
-    for name, lo, hi in S.TIME_SLOTS:
-        cond = h.between(lo, hi)
-        expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
-    return expr
+    """Named slot of the day for an hour 0-23; null or out-of-range hour gives null.
+
+    A lookup into a 24-entry array built from the slot table, so the hour
+    expression appears once. Filters on the slot that Catalyst pushes below
+    a projection then carry one copy of the timestamp parse, not one per
+    slot boundary.
+    """
+    by_hour = [name for h in range(24) for name, lo, hi in S.TIME_SLOTS if lo <= h <= hi]
+    return F.try_element_at(F.array(*[F.lit(n) for n in by_hour]), col(hour) + F.lit(1))
 
 
 def slot_order(slot: str | Column) -> Column:
