@@ -211,3 +211,14 @@ def test_target_encoding_is_fitted_on_training_rows_only(spark):
     out = {r["place"]: r["place_enc"] for r in encoding.apply_target_encoding(test, table, ["place"]).collect()}
     assert out["P1"] == pytest.approx(enc["P1"])
     assert out["P9"] == pytest.approx(g) and out[None] == pytest.approx(g)
+
+
+def test_time_slot_lookup_matches_slot_table(spark):
+    from tripsight import schema as S
+    from tripsight.functions import expressions as E
+    hours = [(h,) for h in range(-1, 25)] + [(None,)]
+    df = spark.createDataFrame(hours, "h int")
+    got = {r["h"]: r["slot"] for r in df.select("h", E.time_slot("h").alias("slot")).collect()}
+    for (h,) in hours:
+        want = next((n for n, lo, hi in S.TIME_SLOTS if h is not None and lo <= h <= hi), None)
+        assert got[h] == want, h

@@ -85,7 +85,7 @@ def time_slot(hour: str | Column) -> Column:
     slot boundary.
     """
     by_hour = [name for h in range(24) for name, lo, hi in S.TIME_SLOTS if lo <= h <= hi]
-    return F.try_element_at(F.array(*[F.lit(n) for n in by_hour]), col(hour) + F.lit(1))
+    return F.get(F.array(*[F.lit(n) for n in by_hour]), col(hour))
 
 
 def slot_order(slot: str | Column) -> Column:
