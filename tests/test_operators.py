@@ -222,3 +222,15 @@ def test_time_slot_lookup_matches_slot_table(spark):
     for (h,) in hours:
         want = next((n for n, lo, hi in S.TIME_SLOTS if h is not None and lo <= h <= hi), None)
         assert got[h] == want, h
+
+
+def test_slot_order_and_code(spark):
+    from tripsight import schema as S
+    from tripsight.functions import expressions as E
+    rows = [(n,) for n in S.SLOT_NAMES] + [("Noon",), (None,)]
+    df = spark.createDataFrame(rows, "s string")
+    got = df.select("s", E.slot_order("s").alias("o"), E.slot_code("s").alias("c")).collect()
+    want = {n: i for i, n in enumerate(S.SLOT_NAMES, start=1)}
+    for r in got:
+        assert r["o"] == want.get(r["s"])
+        assert r["c"] == want.get(r["s"], 0) - 1

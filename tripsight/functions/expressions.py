@@ -89,12 +89,9 @@ def time_slot(hour: str | Column) -> Column:
 
 
 def slot_order(slot: str | Column) -> Column:
-    """1-based position of a time slot in the day (Early Morning = 1)."""
-    s = col(slot)
-    expr = None
-    for i, name in enumerate(S.SLOT_NAMES, start=1):
-        expr = F.when(s == name, F.lit(i)) if expr is None else expr.when(s == name, F.lit(i))
-    return expr
+    """1-based position of a time slot in the day (Early Morning = 1); null when unknown."""
+    names = F.array(*[F.lit(n) for n in S.SLOT_NAMES])
+    return F.nullif(F.array_position(names, col(slot)), F.lit(0)).cast("int")
 
 
 def slot_code(slot: str | Column) -> Column:
