@@ -64,20 +64,27 @@ def source_cuts(sized: DataFrame, targets: DataFrame) -> DataFrame:
     return written(cuts.join(ends, cuts["source"].eqNullSafe(ends["of"]), "left").drop("of"), "cuts")
 
 
-def with_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source",
-                weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, repeats: int = 2) -> tuple[DataFrame, DataFrame]:
-    """The documents' sizes with the copies that the mix takes of each, and the cuts behind them.
-
-    Size is the number of words (0 for a null text). The first table has key,
-    source, size, hash, source_size, target and copies, one row per input row;
-    a null source is a source of its own. Reruns give the same mix. A source's
-    words miss its target by half a document at most, unless equal keys repeat.
+def sized_documents(docs: DataFrame, key: str, text: str, source: str) -> DataFrame:
+    return written(docs.select(F.col(key).alias(key), F.col(source).alias("source"), word_count(text).alias("size"),
+                               _hash(key).alias("hash")), "sized")
+
+
+def mixture_cuts(sized: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, repeats: int = 2) -> DataFrame:
+    """Cuts for a mix of share times all words, with so many copies of a document at most."""
+    return source_cuts(sized, source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, repeats))
+
+
+def mixed_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source",
+                    weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, repeats: int = 2) -> DataFrame:
+    """All documents with copies, how often the mix takes each.
+
+    A document's size is its number of words (0 for a null text), and a null
+    source is a source of its own. Reruns give the same mix. A source's words
+    miss its target by half a document at most, unless keys repeat.
     """
-    sized = written(docs.select(F.col(key).alias(key), F.col(source).alias("source"), word_count(text).alias("size"),
-                                _hash(key).alias("hash")), "sized")
-    cuts = source_cuts(sized, source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")),
-                                             weights, share, repeats))
-    return apply_cuts(sized, cuts), cuts
+    cuts = mixture_cuts(sized_documents(docs, key, text, source), weights, share, repeats)
+    mixed = apply_cuts(docs.withColumn("hash", _hash(key)), cuts, source)
+    return mixed.select(*docs.columns, "copies")
 
 
 def _hash(key: str) -> Column:
@@ -97,5 +104,6 @@ def mix_documents(spark, data_dir: str) -> DataFrame:
 
     Returns doc_id, size, source_size, target (its source's) and taken, the words that the mix takes of it.
     """
-    mixed, _ = with_copies(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    sized = sized_documents(spark.read.parquet(f"{data_dir}/documents.parquet"), "doc_id", "text", "source")
+    mixed = apply_cuts(sized, mixture_cuts(sized))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))

@@ -120,6 +120,20 @@ def with_secrets(docs: DataFrame, rules: list[SecretRule], key: str = "doc_id",
     return joined.drop("candidate", "kinds")
 
 
+def redacted(text: str, spans: str, mark: str = "[secret]") -> Column:
+    """The text with its spans replaced by a mark; spans that overlap get one mark."""
+
+    def step(done: Column, span: Column) -> Column:
+        fresh = span["start"] >= done["at"]
+        kept = F.substring(F.col(text), done["at"] + 1, span["start"] - done["at"])
+        return F.struct(F.greatest(done["at"], span["end"]).alias("at"),
+                        F.when(fresh, F.concat(done["out"], kept, F.lit(mark))).otherwise(done["out"]).alias("out"))
+
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+    masked = F.aggregate(spans, start, step, lambda done: F.concat(done["out"], F.substring(F.col(text), done["at"] + 1, F.length(F.col(text)))))
+    return F.when(F.size(spans) > 0, masked).otherwise(F.col(text))
+
+
 def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
