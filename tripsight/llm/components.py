@@ -15,6 +15,25 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+FILTER_BITS = 1 << 23
+
+
+def with_possible_match(rows: DataFrame, key: str, wanted: DataFrame, wanted_key: str, flag: str) -> DataFrame:
+    """Add a flag that is true for all rows whose key is in wanted, and for few others.
+
+    The wanted keys are hashed into a bit filter. It has FILTER_BITS / 64 rows at
+    most, so it is broadcast whatever the tables' sizes, and wide rows
+    that aren't wanted needn't be shuffled. With very many keys it only becomes less selective.
+    """
+    bit = lambda name: F.pmod(F.xxhash64(F.col(name).cast("long")), F.lit(FILTER_BITS))
+    held = wanted.select(bit(wanted_key).alias("bit")).groupBy(F.floor(F.col("bit") / 64).alias("filter_place")).agg(
+        F.expr("bit_or(shiftleft(1L, cast(bit % 64 AS int)))").alias("filter_mask"))
+    rows = rows.withColumn("filter_bit", bit(key))
+    joined = rows.join(F.broadcast(held), F.floor(F.col("filter_bit") / 64) == F.col("filter_place"), "left")
+    return joined.withColumn(flag, F.expr("coalesce(shiftrightunsigned(filter_mask, cast(filter_bit % 64 AS int)) & 1, 0) = 1")).drop(
+        "filter_bit", "filter_place", "filter_mask")
+
+
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """(node, component) for every node of a link; a component is named by its smallest node.
 

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripsight.llm.components import connected_components, written
+from tripsight.llm.components import connected_components, with_possible_match, written
 from tripsight.llm.words import mix, shingle_sets
 
 GROUPS = 64
@@ -204,6 +204,7 @@ def _links(docs: DataFrame, members: DataFrame, words: int, percent: int) -> Dat
             sets = pa.array([s.tobytes() for s in shingle_sets(batch.column(3), words)], pa.binary())
             yield pa.record_batch([*batch.columns[:3], sets], names=["around", "part", "set", "members"])
 
+    docs = with_possible_match(docs, "key", members, "key", "near").where("near").drop("near")
     texts = docs.join(members.select("key", "around", "part", "set"), "key").select("around", "part", "set", "text")
     texts = texts.mapInArrow(hashed, "around long, part long, set long, members binary")
 

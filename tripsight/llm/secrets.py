@@ -14,6 +14,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripsight.llm.components import with_possible_match
+
 
 class SecretRule(NamedTuple):
     """A pattern whose matches count if the given group has so many characters at least."""
@@ -70,7 +72,7 @@ def trigram_query(pattern: str) -> list[frozenset[str]]:
 
 
 def candidates(docs: DataFrame, rules: list[SecretRule], key: str, text: str) -> DataFrame:
-    """(key, rules): the kinds of secret that a document's trigrams allow, for documents with any.
+    """Keys of the documents whose trigrams allow a match of some rule that has mandatory trigrams.
 
     The index has postings of just the trigrams that the rules ask for.
     """
@@ -81,7 +83,7 @@ def candidates(docs: DataFrame, rules: list[SecretRule], key: str, text: str) ->
     held = F.array_compact(F.array(*(F.when(F.contains("lower", F.lit(t)), F.lit(t)) for t in trigrams)))
     postings = lower.select(key, F.explode(held).alias("trigram"))
     whole = postings.join(asked, "trigram").groupBy(key, "kind", "way", "needed").agg(F.count_distinct("trigram").alias("n"))
-    return whole.where("n = needed").groupBy(key).agg(F.collect_set("kind").alias("kinds"))
+    return whole.where("n = needed").select(key).distinct()
 
 
 def rule_spans(text: Column, rule: SecretRule, order: int) -> Column:
@@ -109,15 +111,16 @@ def rule_spans(text: Column, rule: SecretRule, order: int) -> Column:
 def with_secrets(docs: DataFrame, rules: list[SecretRule], key: str = "doc_id", text: str = "text") -> DataFrame:
     """Add secrets to every row: the spans found, ordered by start and then by rule.
 
-    A null text has none. Equal keys may repeat; each row is searched itself.
+    A null text has none. Keys are integers and may repeat; each row is searched
+    itself. Candidates are marked by a bit filter, so texts aren't shuffled, and
+    the few wrong marks only cost a search.
     """
-    found = candidates(docs, rules, key, text).withColumnRenamed(key, "candidate")
-    joined = docs.join(found, docs[key] == found["candidate"], "left")
+    joined = with_possible_match(docs, key, candidates(docs, rules, key, text), key, "candidate")
     spans = [rule_spans(F.col(text), r, n) if not trigram_query(r.pattern)
-             else F.when(F.array_contains("kinds", r.kind), rule_spans(F.col(text), r, n)) for n, r in enumerate(rules)]
+             else F.when(F.col("candidate"), rule_spans(F.col(text), r, n)) for n, r in enumerate(rules)]
     none = F.array().cast("array<struct<start:int,order:int,end:int,kind:string>>")
     joined = joined.withColumn("secrets", F.array_sort(F.concat(*(F.coalesce(s, none) for s in spans))))
-    return joined.drop("candidate", "kinds")
+    return joined.drop("candidate")
 
 
 def redacted(text: str, spans: str, mark: str = "[secret]") -> Column:
