@@ -36,7 +36,7 @@ def parse_booking_ts(date: str | Column, time: str | Column) -> Column:
     the session time zone.
     """
     text = F.concat(F.trim(col(date)), F.lit(" "), F.trim(col(time)))
-    pattern = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+    pattern = r"^\d{4}-\d{2}-\d{2} \d{2}:[0-5]\d:[0-5]\d$"
 
     def field(start: int, length: int) -> Column:
         return F.substring(text, start, length).cast("int")
@@ -46,9 +46,9 @@ def parse_booking_ts(date: str | Column, time: str | Column) -> Column:
 
 
 def to_double(c: str | Column) -> Column:
-    """The decimal number a text spells, else null; NaN never escapes."""
-    x = col(c).try_cast("double")
-    return F.when(~F.isnan(x), x)
+    """The decimal number a text spells, else null; words, type suffixes and hexadecimals aren't numbers."""
+    text = col(c).cast("string")
+    return F.when(text.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"), text.try_cast("double"))
 
 
 def to_flag(c: str | Column) -> Column:
@@ -103,11 +103,3 @@ def month_index(ts: str | Column) -> Column:
     """Months since year 0: difference of two gives calendar-month distance."""
     t = col(ts)
     return F.year(t) * 12 + F.month(t)
-
-
-def round_half_up(c: Column, digits: int) -> Column:
-    return F.round(c, digits)
-
-
-def round_half_even(c: Column, digits: int) -> Column:
-    return F.bround(c, digits)

@@ -7,6 +7,7 @@ same lazy plan, and the rule checks are one aggregate pass over it.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -128,15 +129,18 @@ def run_clean(spark: SparkSession, source_path: str, out_dir: str, *,
         return run
     before = tables.fingerprint(tables.read_raw_bookings(spark, source_path, fmt)).first()
     typed = typed_bookings(tables.read_raw_bookings(spark, source_path, fmt))
-    stage = f"{out_dir}/_staging"
-    sinks.write_table(typed, f"{stage}/typed")
-    after = tables.fingerprint(tables.read_raw_bookings(spark, source_path, fmt)).first()
-    if tuple(before) != tuple(after):
-        raise SourceChangedError(f"{source_path} changed during the run")
-    staged = spark.read.parquet(f"{stage}/typed")
-    sinks.write_table(kept_rows(staged), run.cleaned_path)
-    sinks.write_table(quarantined_rows(staged), run.quarantine_path)
-    sinks.write_table(validation_checks(staged, expected_rows), run.checks_path)
+    stage = f"{out_dir}/_staging-{uuid.uuid4().hex}"
+    try:
+        sinks.write_table(typed, stage)
+        after = tables.fingerprint(tables.read_raw_bookings(spark, source_path, fmt)).first()
+        if tuple(before) != tuple(after):
+            raise SourceChangedError(f"{source_path} changed during the run")
+        staged = spark.read.parquet(stage)
+        sinks.write_table(quarantined_rows(staged), run.quarantine_path)
+        sinks.write_table(validation_checks(staged, expected_rows), run.checks_path)
+        sinks.write_table(kept_rows(staged), run.cleaned_path)  # last: its presence means that all is there
+    finally:
+        sinks.remove_own(spark, stage)
     run.rebuilt = True
     return run
 

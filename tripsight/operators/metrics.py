@@ -85,9 +85,12 @@ def equal_width_histogram(df: DataFrame, measures: Mapping[str, int], *,
     bounds = stacked.groupBy("measure").agg(
         F.min("x").alias("lo"), F.max("x").alias("hi"), F.avg("x").alias("mean"))
     width = (F.col("hi") - F.col("lo")) / nbins[F.col("measure")]
+    # Rounding can put a value on an edge one bin off; compare it with the edges as they are returned.
+    near = F.floor((F.col("x") - F.col("lo")) / width)
+    near = (near + (F.col("x") >= F.col("lo") + (near + 1) * width).cast("int")
+            - (F.col("x") < F.col("lo") + near * width).cast("int"))
     idx = F.when(F.col("hi") == F.col("lo"), F.lit(0)).otherwise(
-        F.least(F.floor((F.col("x") - F.col("lo")) / width).cast("int"),
-                nbins[F.col("measure")] - 1))
+        F.least(near.cast("int"), nbins[F.col("measure")] - 1))
     counts = (stacked.join(F.broadcast(bounds.select("measure", "lo", "hi")), "measure")
               .groupBy("measure", idx.alias("_b")).agg(F.count(F.lit(1)).alias(count)))
     domain = bounds.select("measure", "lo", "hi", "mean", F.explode(

@@ -18,7 +18,7 @@ from tripsight.plans import audit, customers, descriptive, diagnostic, inputs, o
 from tripsight.operators.history import add_customer_history
 from tripsight.plans import predictive, prescriptive, segmentation
 from tripsight.session import scratch_path
-from tripsight.sources import tables
+from tripsight.sources import sinks, tables
 from tripsight.streaming import bookings as streams
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -201,6 +201,11 @@ def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return segmentation.customer_clusters(customer_cluster_features(spark, data_dir))
 
 
+def customer_cluster_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inertia and silhouette of the customer clustering for each number of clusters."""
+    return segmentation.customer_cluster_selection(customer_cluster_features(spark, data_dir))
+
+
 def cluster_projection_2d(spark: SparkSession, data_dir: str) -> DataFrame:
     """First two principal components of the standardised cluster features."""
     return segmentation.cluster_projection_2d(customer_cluster_features(spark, data_dir))
@@ -212,6 +217,22 @@ def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return segmentation.cluster_profiles(feats, segmentation.customer_clusters(feats))
 
 
+fare_per_km_by_zone_and_vehicle = on_feature_store(operations.fare_per_km_by_zone_and_vehicle)
+driver_rating_by_zone_and_slot = on_feature_store(operations.driver_rating_by_zone_and_slot)
+
+
+def driver_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offers, acceptances, completions and cancellations per driver."""
+    offers = spark.read.parquet(tables.table_path(data_dir, "driver_offers"))
+    return operations.driver_performance(offers, inputs.typed(spark, data_dir))
+
+
+def write_feature_store(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """Write the feature store by booking month and read it back, so that reports needn't clean the export again."""
+    sinks.write_table(inputs.feature_store(spark, data_dir), path, partition_by=["booking_month"])
+    return spark.read.parquet(path)
+
+
 # ---- predictive
 def rolling_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature-store row with the customer's earlier rides and their rates."""
@@ -228,9 +249,14 @@ def feature_null_leak_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictive.feature_null_leak_audit(completion_feature_matrix(spark, data_dir))
 
 
+def _data_version(spark: SparkSession, data_dir: str) -> tuple:
+    """What a fitted model depends on: the application, the folder and the export's content."""
+    return spark.sparkContext.applicationId, data_dir, *source_fingerprint(spark, data_dir).first()
+
+
 def _completion(spark: SparkSession, data_dir: str):
     matrix = completion_feature_matrix(spark, data_dir)
-    key = (spark.sparkContext.applicationId, data_dir)
+    key = _data_version(spark, data_dir)
     models = predictive.fit_completion_models(matrix, cache_key=key)
     return matrix, models
 
@@ -265,7 +291,7 @@ def completion_feature_importances(spark: SparkSession, data_dir: str) -> DataFr
 
 def _fare(spark: SparkSession, data_dir: str):
     matrix = predictive.fare_matrix(inputs.feature_store(spark, data_dir))
-    key = (spark.sparkContext.applicationId, data_dir)
+    key = _data_version(spark, data_dir)
     models = predictive.fit_fare_models(matrix, cache_key=key)
     return matrix, predictive.fare_predictions(matrix, models)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripsight import schema as S
@@ -292,6 +292,53 @@ def location_zone_gbv(fs: DataFrame) -> DataFrame:
     return g.withColumn("rank", rank.cast("int"))
 
 
+def fare_per_km_by_zone_and_vehicle(fs: DataFrame) -> DataFrame:
+    """Mean fare per km of completed rides per pickup zone and vehicle type, against the type's mean everywhere."""
+    rides = fs.filter(F.col("is_completed") & F.col("vehicle_type").isNotNull())
+    cells = rides.groupBy("pickup_zone", "vehicle_type").agg(
+        F.count(F.lit(1)).alias("rides"), F.count("fare_per_km").alias("priced_rides"),
+        F.sum("fare_per_km").alias("_sum"))
+    everywhere = Window.partitionBy("vehicle_type")
+    cells = cells.withColumns({
+        "avg_fare_per_km": E.safe_div(F.col("_sum"), F.col("priced_rides")),
+        "vehicle_avg_fare_per_km": E.safe_div(F.sum("_sum").over(everywhere),
+                                              F.sum("priced_rides").over(everywhere))})
+    return cells.drop("_sum").withColumn(
+        "price_index", E.safe_div(F.col("avg_fare_per_km"), F.col("vehicle_avg_fare_per_km")))
+
+
+def driver_rating_by_zone_and_slot(fs: DataFrame) -> DataFrame:
+    """Mean driver rating and share of ratings below 4.0 per pickup zone and time slot."""
+    rated = fs.filter(F.col("is_completed") & F.col("driver_rating").isNotNull() & F.col("time_slot").isNotNull())
+    low = E.count_where(F.col("driver_rating") < 4.0)
+    return rated.groupBy("pickup_zone", "time_slot").agg(
+        F.count(F.lit(1)).alias("rated_rides"), F.avg("driver_rating").alias("avg_driver_rating"),
+        low.alias("low_rated"), E.pct(low, F.count(F.lit(1))).alias("low_rated_pct"))
+
+
+def driver_performance(offers: DataFrame, bookings: DataFrame) -> DataFrame:
+    """Offers, acceptances, completions and cancellations per driver.
+
+    Repeated offers and repeated booking rows count once. Bookings are
+    cleaned rows with booking_id and booking_status; only accepted offers
+    for a known booking count as taken.
+    """
+    once = offers.select("offer_id", "driver_id", "booking_id", "response").dropDuplicates(["offer_id"])
+    accepted = F.coalesce(F.col("response") == "accepted", F.lit(False))
+    totals = once.groupBy("driver_id").agg(F.count(F.lit(1)).alias("offers"), E.count_where(accepted).alias("accepted"))
+    has = lambda status: F.coalesce(F.max((F.col("booking_status") == status).cast("int")), F.lit(0))
+    outcome = bookings.filter(F.col("booking_id").isNotNull()).groupBy("booking_id").agg(
+        has(S.COMPLETED).alias("_done"), has("Cancelled by Driver").alias("_dropped"))
+    taken = (once.filter(accepted).select("driver_id", "booking_id").distinct().join(outcome, "booking_id")
+                 .groupBy("driver_id").agg(F.count(F.lit(1)).alias("_taken"), F.sum("_done").alias("_done"),
+                                           F.sum("_dropped").alias("_dropped")))
+    count = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("long")
+    return totals.join(taken, "driver_id", "left").select(
+        "driver_id", "offers", "accepted", E.pct(F.col("accepted"), F.col("offers")).alias("acceptance_pct"),
+        count("_taken").alias("taken"), count("_done").alias("completed"), count("_dropped").alias("driver_cancelled"),
+        E.pct(F.col("_dropped"), F.col("_taken")).alias("driver_cancel_pct"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 FAILURE_LANDSCAPE_SQL = _FS + """

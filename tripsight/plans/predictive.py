@@ -51,6 +51,9 @@ FARE_FEATURES = ["ride_distance", "hour", "day_of_week", "month", "pickup_locati
                  "drop_location_enc", *VEHICLE_FLAGS]
 
 
+MATRIX_KEYS = ("split", "booking_id", "booking_ts", "label")
+
+
 class LeakError(ValueError):
     """A feature is derived from an outcome column or from whole-history totals."""
 
@@ -63,6 +66,14 @@ def check_no_leak(features: dict[str, list[str]], excluded=S.OUTCOME_COLUMNS) ->
         raise LeakError(f"features derived from excluded columns: {sorted(bad)}")
 
 
+def check_matrix(matrix: DataFrame, features=COMPLETION_FEATURES, keys=MATRIX_KEYS) -> DataFrame:
+    """Fail when a matrix has a column that isn't a declared feature, or that is an outcome."""
+    extra = {c for c in matrix.columns if c not in keys and (c not in features or c in S.OUTCOME_COLUMNS)}
+    if extra:
+        raise LeakError(f"columns that are no checked features: {sorted(extra)}")
+    return matrix
+
+
 def split_label(ts: str = "booking_ts", train_end=TRAIN_END, test_start=TEST_START) -> F.Column:
     t = F.col(ts)
     return (F.when(t <= F.lit(train_end).cast("timestamp_ntz"), "train")
@@ -99,14 +110,14 @@ def completion_feature_matrix(fs: DataFrame, train_end=TRAIN_END, test_start=TES
                .filter(F.col("split").isNotNull())
     enc = encoding if encoding is not None else location_target_encoding(fs, train_end=train_end)
     rows = ENC.apply_target_encoding(rows, enc, PLACE_COLUMNS)
-    return rows.select(
+    return check_matrix(rows.select(
         "split", "booking_id", "booking_ts", "hour", "day_of_week", "month",
         F.col("is_weekend").cast("int").alias("is_weekend"), "avg_vtat", "avg_ctat",
         "customer_prior_rides", "customer_prior_completion_rate",
         "customer_prior_cancellation_rate", "pickup_location_enc", "drop_location_enc",
         E.slot_code("time_slot").cast("int").alias("time_slot_enc"), "months_since_first",
         *ENC.one_hot("vehicle_type", S.VEHICLE_TYPES, VEHICLE_FLAGS),
-        F.col("is_completed").cast("int").alias("label"))
+        F.col("is_completed").cast("int").alias("label")))
 
 
 def feature_null_leak_audit(matrix: DataFrame) -> DataFrame:
@@ -136,7 +147,7 @@ def _class_weights(train: DataFrame, label: str = "label") -> F.Column:
 
 def _preprocess(features: list[str]) -> list:
     imputed = [f"{f}__i" for f in features]
-    return [Imputer(inputCols=features, outputCols=imputed, strategy="median", relativeError=0.0),
+    return [Imputer(inputCols=features, outputCols=imputed, strategy="median", relativeError=0.001),
             VectorAssembler(inputCols=imputed, outputCol="_raw"),
             StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True)]
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -64,7 +63,3 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def default_partitions(spark: SparkSession) -> int:
     """Shuffle partition count configured for the session."""
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
-
-
-def env_flag(name: str) -> bool:
-    return os.environ.get(name, "").lower() in {"1", "true", "yes"}

@@ -19,14 +19,13 @@ from tripsight.operators import clean as C
 from tripsight.sources import sinks
 
 
-def read_export_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
+def read_export_stream(spark: SparkSession, path: str) -> DataFrame:
     """Stream of raw export rows from Parquet files arriving under ``path``.
 
     ``path`` is a folder that receives files; a single file is watched
     through its folder with a file-name filter.
     """
-    reader = spark.readStream.schema(S.RAW_SCHEMA).option("maxFilesPerTrigger",
-                                                          max_files_per_trigger)
+    reader = spark.readStream.schema(S.RAW_SCHEMA)
     jvm = spark._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -35,20 +34,6 @@ def read_export_stream(spark: SparkSession, path: str, max_files_per_trigger: in
     return reader.parquet(path)
 
 
-def _epoch() -> F.Column:
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
-
-def _as_instant(ts: str) -> F.Column:
-    """Wall-clock timestamp_ntz as the UTC instant of the same reading (no session zone)."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(),
-                                               F.col(ts)))
-
-
-def _as_wall_clock(instant: F.Column) -> F.Column:
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch())
-
-
 def _batch_path(base: str, batch_id: int) -> str:
     return f"{base.rstrip('/')}/batch_id={batch_id}"
 
@@ -71,9 +56,9 @@ def clean_batch_writer(out_dir: str):
 
 
 def start_clean_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str, *,
-                       available_now: bool = True, max_files_per_trigger: int = 1) -> StreamingQuery:
+                       available_now: bool = True) -> StreamingQuery:
     """Start the cleaning stream; cleaned/, quarantine/ and checks/ appear under ``out_dir``."""
-    writer = (read_export_stream(spark, source, max_files_per_trigger).writeStream
+    writer = (read_export_stream(spark, source).writeStream
               .foreachBatch(clean_batch_writer(out_dir))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
@@ -89,36 +74,29 @@ def read_stream_output(spark: SparkSession, out_dir: str, part: str = "cleaned")
     return df.drop("batch_id")
 
 
-def hourly_counts(typed_stream: DataFrame, late: str = "10 days") -> DataFrame:
-    """Bookings, completions and value per hour window and status, tolerating late rows."""
-    d = (C.kept_rows(typed_stream)
-         .filter(F.col("booking_ts").isNotNull() & F.col("booking_status").isNotNull())
-         .withColumn("_event", _as_instant("booking_ts"))
-         .withWatermark("_event", late))
-    return (d.groupBy(F.window("_event", "1 hour"), "booking_status")
+def hourly_counts(typed: DataFrame) -> DataFrame:
+    """Bookings, completions and value per hour and status of some cleaned rows."""
+    d = C.kept_rows(typed).filter(F.col("booking_ts").isNotNull() & F.col("booking_status").isNotNull())
+    hour = F.make_timestamp_ntz(F.year("booking_ts"), F.month("booking_ts"), F.day("booking_ts"),
+                                F.hour("booking_ts"), F.lit(0), F.lit(0))
+    return (d.groupBy(hour.alias("window_start"), "booking_status")
              .agg(F.count(F.lit(1)).alias("bookings"),
                   E.count_where(F.col("booking_status") == S.COMPLETED).alias("completed"),
-                  F.coalesce(F.sum("booking_value"), F.lit(0.0)).alias("gbv"))
-             .select(_as_wall_clock(F.col("window.start")).alias("window_start"), "booking_status",
-                     "bookings",
-                     "completed", "gbv"))
+                  F.coalesce(F.sum("booking_value"), F.lit(0.0)).alias("gbv")))
 
 
 def start_hourly_counts_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str, *,
-                               late: str = "10 days", available_now: bool = True,
-                               max_files_per_trigger: int = 1) -> StreamingQuery:
-    """Start the hourly-count stream; each batch writes its updated windows under ``out_dir``.
+                               available_now: bool = True) -> StreamingQuery:
+    """Start the hourly-count stream; each batch writes the counts of its own rows under ``out_dir``.
 
-    Update mode emits the current totals of every window a batch touched;
-    the latest batch's row per window is the window's value
-    (``read_hourly_counts``). State and progress live in ``checkpoint``.
+    ``read_hourly_counts`` sums the batches, so a row counts however late
+    it arrives and in whatever order files come. A batch that is re-run
+    after a restart replaces its own counts. Progress lives in ``checkpoint``.
     """
-    typed = C.typed_bookings(read_export_stream(spark, source, max_files_per_trigger))
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_table(batch, _batch_path(out_dir, batch_id))
+        sinks.write_table(hourly_counts(C.typed_bookings(batch)), _batch_path(out_dir, batch_id))
 
-    writer = (hourly_counts(typed, late).writeStream.outputMode("update").foreachBatch(write)
+    writer = (read_export_stream(spark, source).writeStream.foreachBatch(write)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="30 seconds")
@@ -126,8 +104,7 @@ def start_hourly_counts_stream(spark: SparkSession, source: str, out_dir: str, c
 
 
 def read_hourly_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current window totals: the row from the latest batch that updated each window."""
-    updates = spark.read.parquet(out_dir)
-    latest = F.max_by(F.struct("bookings", "completed", "gbv"), F.col("batch_id"))
-    return (updates.groupBy("window_start", "booking_status").agg(latest.alias("v"))
-                   .select("window_start", "booking_status", "v.bookings", "v.completed", "v.gbv"))
+    """Totals per hour and status over all batches written so far."""
+    return (spark.read.parquet(out_dir).groupBy("window_start", "booking_status")
+                 .agg(F.sum("bookings").alias("bookings"), F.sum("completed").alias("completed"),
+                      F.sum("gbv").alias("gbv")))
