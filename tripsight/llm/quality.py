@@ -127,7 +127,7 @@ def _sample(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str,
 
     rows = chosen.select(F.col(key).cast("long").alias("id"), "label", "meta", F.coalesce(F.col(text), F.lit("")).alias("text"))
     rows = rows.mapInArrow(shares, "id long, label int, meta array<long>, words array<long>, shares array<double>")
-    return sorted(rows.collect(), key=lambda r: r.id)
+    return sorted(rows.collect(), key=lambda r: r.id * 0x9E3779B97F4A7C15 % 2**64)  # mixed, but the same each time
 
 
 def co_train(sample: list, rounds: int = 4, per_round: int = 200) -> tuple[View, View] | None:

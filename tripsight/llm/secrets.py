@@ -74,7 +74,7 @@ def trigram_query(pattern: str) -> list[frozenset[str]]:
 def candidates(docs: DataFrame, rules: list[SecretRule], key: str, text: str) -> DataFrame:
     """Keys of the documents whose trigrams allow a match of some rule that has mandatory trigrams.
 
-    The index has postings of just the trigrams that the rules ask for.
+    The index has postings of just the trigrams that the rules ask for; these are as few as the rules are.
     """
     asked = [(r.kind, n, t, len(way)) for r in rules for n, way in enumerate(trigram_query(r.pattern)) for t in sorted(way)]
     asked = docs.sparkSession.createDataFrame(asked, "kind string, way int, trigram string, needed int")
@@ -82,7 +82,7 @@ def candidates(docs: DataFrame, rules: list[SecretRule], key: str, text: str) ->
     lower = docs.select(key, F.lower(F.col(text)).alias("lower"))
     held = F.array_compact(F.array(*(F.when(F.contains("lower", F.lit(t)), F.lit(t)) for t in trigrams)))
     postings = lower.select(key, F.explode(held).alias("trigram"))
-    whole = postings.join(asked, "trigram").groupBy(key, "kind", "way", "needed").agg(F.count_distinct("trigram").alias("n"))
+    whole = postings.join(F.broadcast(asked), "trigram").groupBy(key, "kind", "way", "needed").agg(F.count_distinct("trigram").alias("n"))
     return whole.where("n = needed").select(key).distinct()
 
 
