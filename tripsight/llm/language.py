@@ -194,7 +194,8 @@ def predicted_language(text: str, net: ByteNetwork | None) -> Column:
         return pa.StructArray.from_arrays([names.take(pa.array(best)), pa.array(score, pa.float64())],
                                           names=["lang", "score"])
 
-    return F.when(F.col(text).rlike(r"\p{L}"), predict(F.col(text))).otherwise(unknown)
+    once = predict.asNondeterministic()  # else a filter on the result has the network run twice
+    return F.when(F.col(text).rlike(r"\p{L}"), once(F.col(text))).otherwise(unknown)
 
 
 def identify_documents(spark, data_dir: str) -> DataFrame:
