@@ -61,6 +61,20 @@ def test_searching_in_parts_finds_the_same_components(spark, prose, monkeypatch)
     assert got == brute_components(texts, 3, 90)
 
 
+def test_common_passages_hide_no_link(spark, prose, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "COMMON", 5)
+    notice, texts = prose(60).split(), {}
+    for i in range(80):  # own words, from none to many, before a notice that all share; every text has a near copy
+        own = prose(int(i * i / 20)).split()
+        changed = [*own, *notice]
+        changed[i % len(changed)] = "changed"
+        texts[i], texts[1000 + i] = " ".join([*own, *notice]), " ".join(changed)
+    docs = spark.createDataFrame([(d, t, None, None, None) for d, t in texts.items()], DOCS).coalesce(2)
+    assert any(near_duplicates.common_members(docs, 5))
+    got = {r[0]: (r[1], r[2]) for r in near_duplicates.near_duplicates(docs).collect()}
+    assert got == brute_components(texts, 5, 80)
+
+
 def test_language_is_learned_and_odd_texts_are_unknown(spark, prose):
     rows = [(i, prose(40, lang), lang, None, None) for i, lang in enumerate(["aa", "bb"] * 150)]
     docs = spark.createDataFrame([*rows, (900, None, "aa", None, None), (901, "12 34 !", None, None, None)], DOCS)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +35,27 @@ def with_possible_match(rows: DataFrame, key: str, wanted: DataFrame, wanted_key
         "filter_bit", "filter_place", "filter_mask")
 
 
+def hash_filter(hashes: DataFrame, name: str) -> bytes:
+    """A bit filter over a column of 64-bit hashes, small enough for every task whatever their number."""
+    places = F.explode(F.array(F.pmod(name, F.lit(FILTER_BITS)), F.pmod(F.shiftright(name, 32), F.lit(FILTER_BITS)))).alias("bit")
+    mask = F.expr("bit_or(shiftleft(1L, cast(bit % 64 AS int)))")
+    held = hashes.select(places).groupBy(F.floor(F.col("bit") / 64).alias("place")).agg(mask.alias("mask")).collect()
+    bits = np.zeros(FILTER_BITS // 64, np.int64)  # there are no more places than these
+    bits[[r.place for r in held]] = [r.mask for r in held]
+    return bits.tobytes()
+
+
+def filter_bits(packed: bytes) -> np.ndarray:
+    """A filter's bits, ready for look-ups."""
+    return np.unpackbits(np.frombuffer(packed, np.uint8), bitorder="little").astype(bool)
+
+
+def maybe_held(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """True for every hash that the filter holds, and for few others."""
+    signed = hashes.view(np.int64)
+    return bits[signed % FILTER_BITS] & bits[(signed >> 32) % FILTER_BITS]
+
+
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """(node, component) for every node of a link; a component is named by its smallest node.
 

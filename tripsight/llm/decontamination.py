@@ -16,11 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripsight.llm.components import written
+from tripsight.llm.components import filter_bits, hash_filter, maybe_held, written
 from tripsight.llm.words import run_hashes, text_blocks, word_hashes
 
-FILTER_BITS = 1 << 23
-
 
 def tiles(doc: np.ndarray, item: np.ndarray, shortest: int) -> list[tuple[int, int, int]]:
     """(place in doc, place in item, length) of the passages of equal word hashes, longest first."""
@@ -78,21 +76,16 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, shortest: int = 5, cover
             yield pa.record_batch([batch.column(0), pa.array(found, pa.list_(pa.int64()))], names=["item", "runs"])
 
     seeds = written(items.mapInArrow(runs, "item long, runs array<long>").select("item", F.explode("runs").alias("run")), "seeds")
-    places = F.explode(F.array(F.pmod("run", F.lit(FILTER_BITS)), F.pmod(F.shiftright("run", 32), F.lit(FILTER_BITS)))).alias("bit")
-    mask = F.expr("bit_or(shiftleft(1L, cast(bit % 64 AS int)))")
-    held = seeds.select(places).groupBy(F.floor(F.col("bit") / 64).alias("place")).agg(mask.alias("mask")).collect()
-    bits = np.zeros(FILTER_BITS // 64, np.int64)  # at most so many rows, however large the benchmark
-    bits[[r.place for r in held]] = [r.mask for r in held]
-    packed = bits.tobytes()
+    packed = hash_filter(seeds, "run")
 
     def suspected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = np.unpackbits(np.frombuffer(packed, np.uint8), bitorder="little").astype(bool)
+        known = filter_bits(packed)
         for batch in batches:
             rows, found = [], []
             for start, data, offsets in text_blocks(batch.column(1)):
                 words, first = word_hashes(data, offsets)
                 signed = run_hashes(words, shortest).view(np.int64)
-                hits = np.flatnonzero(known[signed % FILTER_BITS] & known[(signed >> 32) % FILTER_BITS])
+                hits = np.flatnonzero(maybe_held(known, signed))
                 row = np.searchsorted(first, hits, "right") - 1
                 inside = hits + shortest <= first[row + 1]
                 for r in np.unique(row[inside]):

@@ -10,7 +10,10 @@ texts differ less than near copies may. So sets are first brought together by
 an exact rule. If two sets differ in at most d members and all members are
 dealt into more than d blocks, some block is the same in both. Blocks become
 join keys, sets that share keys form a neighbourhood, and each neighbourhood,
-cut into parts of bounded size, gets its own trees.
+cut into parts of bounded size, gets its own trees. Members that very many
+texts share, such as notices and licence lines, are left out of the blocks, or
+they would draw unrelated texts together. Leaving the same members out of two
+sets can't make them differ in more, so the rule stays exact.
 """
 
 from __future__ import annotations
@@ -24,12 +27,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripsight.llm.components import connected_components, with_possible_match, written
+from tripsight.llm.components import (connected_components, filter_bits, hash_filter, maybe_held, with_possible_match,
+                                      written)
 from tripsight.llm.words import mix, shingle_sets
 
 GROUPS = 64
 FANOUT = 16
 PART_MEMBERS = 1 << 20
+COMMON = 50
+COUNTED_MEMBERS = 1 << 22
 
 
 class SizeClass(NamedTuple):
@@ -61,27 +67,59 @@ def size_classes(percent: int) -> list[SizeClass]:
     return classes
 
 
-def block_keys(members: np.ndarray, classes: list[SizeClass], percent: int) -> np.ndarray:
-    """Keys of which two linked, different sets share one at least.
+def _blocks(members: np.ndarray, blocks: int, place: int) -> tuple[np.ndarray, np.ndarray]:
+    """A key for each block's members, and which blocks have any."""
+    block = ((members >> np.uint64(32)) % np.uint64(blocks)).astype(np.int64)
+    halves = [np.bincount(block, half.astype(np.float64), blocks).astype(np.uint64)
+              for half in (members & np.uint64(2**32 - 1), members >> np.uint64(32))]
+    places = np.arange(blocks, dtype=np.uint64) + np.uint64(place << 40)
+    return mix(halves[0] + (halves[1] << np.uint64(32)) + mix(places)), np.bincount(block, minlength=blocks) > 0
+
+
+def block_keys(members: np.ndarray, rare: np.ndarray, classes: list[SizeClass], percent: int) -> np.ndarray:
+    """Keys of which two linked, different sets share one at least; rare are the members that aren't common.
 
     A set has keys for its own size class and for those of smaller sets that it can be linked with.
     """
-    keys = []
+    keys = [np.zeros(0, np.uint64)]
     for k in range(len(classes) - 1, -1, -1):
         low, high, differing, blocks = classes[k]
         if low > len(members) or not differing:
             continue
         if (high - 1) * 100 < percent * len(members):
             break
-        block = ((members >> np.uint64(32)) % np.uint64(blocks)).astype(np.int64)
-        filled = np.bincount(block, minlength=blocks) > 0
-        if filled.sum() <= differing:  # then an empty block may be the only equal one
-            filled[:] = True
-        halves = [np.bincount(block, half.astype(np.float64), blocks).astype(np.uint64)
-                  for half in (members & np.uint64(2**32 - 1), members >> np.uint64(32))]
-        place = np.arange(blocks, dtype=np.uint64) + np.uint64(k << 40)
-        keys.append(mix(halves[0] + (halves[1] << np.uint64(32)) + mix(place))[filled])
-    return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
+        found, filled = _blocks(rare, blocks, k)
+        keys.append(found[filled])
+        if filled.sum() <= differing:  # these may all differ; sets of which this is true meet by all their members
+            found, filled = _blocks(members, blocks, k + len(classes))
+            keys.append(found[filled] if filled.sum() > differing else found)  # an empty block may be the only equal one
+    return np.concatenate(keys)
+
+
+def common_members(docs: DataFrame, words: int) -> bytes:
+    """A bit filter of the word runs that about COMMON different texts or more share.
+
+    Runs are counted over all texts. Each task drops, after every COUNTED_MEMBERS
+    of them, those that fewer than three texts had, so that only the frequent ones are shuffled.
+    """
+
+    def tally(sets: dict[int, np.ndarray]) -> pa.RecordBatch:
+        runs, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *sets.values()]), return_counts=True)
+        return pa.record_batch([pa.array(runs[n > 2].view(np.int64)), pa.array(n[n > 2], pa.int64())], names=["run", "n"])
+
+    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sets, held = {}, 0
+        for batch in batches:
+            for members in shingle_sets(batch.column(0), words):
+                sets[int(members.sum(dtype=np.uint64))] = members  # equal sets count once
+                held += len(members)
+                if held >= COUNTED_MEMBERS:
+                    yield tally(sets)
+                    sets, held = {}, 0
+        yield tally(sets)
+
+    counts = docs.select("text").mapInArrow(frequent, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
+    return hash_filter(counts.where(F.col("n") >= COMMON), "run")
 
 
 def _points(sets: list[np.ndarray]) -> np.ndarray:
@@ -150,8 +188,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, key: str
     other columns are ignored. No link is missed; copies cost no comparisons.
     """
     classes = size_classes(percent)
+    docs = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
+    common = common_members(docs, words)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = filter_bits(common)
         seen: set[int] = set()  # equal sets in a task need their keys once
         for batch in batches:
             sizes, names, keys = [], [], []
@@ -159,24 +200,26 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, key: str
                 name = int(mix(np.array([mix(members).sum(dtype=np.uint64) + np.uint64(len(members))]))[0].view(np.int64))
                 sizes.append(len(members))
                 names.append(name if len(members) else None)
-                keys.append(None if name in seen or not len(members) else block_keys(members, classes, percent).view(np.int64))
+                if name in seen or not len(members):
+                    keys.append(None)
+                    continue
+                rare = members[~maybe_held(bits, members)]
+                keys.append(block_keys(members, rare, classes, percent).view(np.int64))
                 seen.add(name)
                 if len(seen) > 1_000_000:
                     seen.clear()
             yield pa.record_batch([batch.column(0).cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(names, pa.int64()),
                                    pa.array(keys, pa.list_(pa.int64()))], names=["key", "n", "set", "keys"])
 
-    rows = written(docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-                   .mapInArrow(features, "key long, n long, set long, keys array<long>"), "features")
+    rows = written(docs.mapInArrow(features, "key long, n long, set long, keys array<long>"), "features")
     same = Window.partitionBy("block")
     met = (rows.select("set", F.explode("keys").alias("block"))
            .withColumn("first", F.min("set").over(same)).where("set != first").select("set", "first").distinct())
     around = connected_components(met, "set", "first")
 
     sets = rows.where("set is not null").groupBy("set").agg(F.min("key").alias("key"), F.first("n").alias("n"))
-    links = _links(docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")),
-                   sets.join(around, sets["set"] == around["node"]).select("set", "key", "n", F.col("component").alias("around")),
-                   words, percent)
+    near = sets.join(around, sets["set"] == around["node"]).select("set", "key", "n", F.col("component").alias("around"))
+    links = _links(docs, near, words, percent)
     found = connected_components(links)
     named = sets.join(found, sets["set"] == found["node"], "left").select(
         "set", "key", F.coalesce("component", "set").alias("component"))
