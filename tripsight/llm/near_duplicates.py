@@ -244,12 +244,13 @@ def _links(docs: DataFrame, members: DataFrame, words: int, percent: int) -> Dat
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = pa.array([s.tobytes() for s in shingle_sets(batch.column(3), words)], pa.binary())
-            yield pa.record_batch([*batch.columns[:3], sets], names=["around", "part", "set", "members"])
+            sets = pa.array([s.tobytes() for s in shingle_sets(batch.column(5), words)], pa.binary())
+            yield pa.record_batch([*batch.columns[:5], sets], names=["around", "low", "high", "part", "set", "members"])
 
     docs = with_possible_match(docs, "key", members, "key", "near").where("near").drop("near")
-    texts = docs.join(members.select("key", "around", "part", "set"), "key").select("around", "part", "set", "text")
-    texts = texts.mapInArrow(hashed, "around long, part long, set long, members binary")
+    searched = members.join(tasks, ["around", "part"]).select("key", "around", "low", "high", "part", "set")
+    texts = docs.join(searched, "key").select("around", "low", "high", "part", "set", "text")
+    texts = texts.mapInArrow(hashed, "around long, low long, high long, part long, set long, members binary")
 
     def search(group: pa.Table) -> pa.Table:
         names = group.column("set").to_numpy()
@@ -258,7 +259,7 @@ def _links(docs: DataFrame, members: DataFrame, words: int, percent: int) -> Dat
         links = np.array(linked_pairs(sets, side, percent), np.int64).reshape(-1, 2)
         return pa.table({"a": names[links[:, 0]], "b": names[links[:, 1]]})
 
-    return texts.join(tasks, ["around", "part"]).groupBy("around", "low", "high").applyInArrow(search, "a long, b long")
+    return texts.groupBy("around", "low", "high").applyInArrow(search, "a long, b long")
 
 
 def document_components(spark, data_dir: str) -> DataFrame:
