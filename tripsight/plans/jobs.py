@@ -16,7 +16,8 @@ from tripsight.operators import clean as C
 from tripsight.operators import features as FS
 from tripsight.plans import audit, customers, descriptive, diagnostic, inputs, operations
 from tripsight.operators.history import add_customer_history
-from tripsight.plans import predictive, prescriptive, segmentation
+from tripsight.operators.merge import merge_export
+from tripsight.plans import forecasts, predictive, prescriptive, segmentation
 from tripsight.session import scratch_path
 from tripsight.sources import sinks, tables
 from tripsight.streaming import bookings as streams
@@ -72,11 +73,18 @@ categorical_cardinality = on_cleaned(audit.categorical_cardinality)
 month_coverage = on_cleaned(audit.month_coverage)
 clean_null_profile = on_cleaned(audit.clean_null_profile)
 residual_token_check = on_cleaned(audit.residual_token_check)
+out_of_range_values = on_cleaned(audit.out_of_range_values)
 approx_numeric_quantiles = on_cleaned(audit.approx_numeric_quantiles)
 build_feature_store = on_feature_store(lambda fs: fs)
 build_feature_store.__doc__ = "Every cleaned booking with its derived feature columns."
 
 
+def merge_booking_exports(spark: SparkSession, data_dir: str, stored: str | None = None,
+                          target: str | None = None) -> DataFrame:
+    """One current row per booking, after merging the folder's export into the table of an earlier merge, if any."""
+    return merge_export(spark, inputs.cleaned(spark, data_dir), target or scratch_path(spark, "bookings"), stored)
+
+
 def unmapped_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place names without a zone, with how often each is used."""
     return FS.unmapped_locations(inputs.cleaned(spark, data_dir), tables.zones(spark, data_dir))
@@ -152,6 +160,8 @@ repeat_vs_one_time = on_feature_store(customers.repeat_vs_one_time)
 approx_monthly_active_customers = on_feature_store(customers.approx_monthly_active_customers)
 cohort_retention = on_feature_store(customers.cohort_retention)
 cohort_gbv = on_feature_store(customers.cohort_gbv)
+cohort_retention_by_vehicle = on_feature_store(customers.cohort_retention_by_vehicle)
+reengagement_notices = on_cleaned(customers.reengagement_notices)
 retained_customer_gbv = on_feature_store(customers.retained_customer_gbv)
 
 
@@ -313,6 +323,67 @@ def score_ride_requests(spark: SparkSession, data_dir: str) -> DataFrame:
                                           tables.requests(spark, data_dir))
 
 
+def request_fare_quotes(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Estimated fare of each ride request, from the fare model and place encoding saved in ``model_dir``."""
+    path = model_dir or scratch_path(spark, "fare-quotes")
+    predictive.save_fare_quoting(inputs.feature_store(spark, data_dir), path)
+    return predictive.request_fare_quotes(tables.requests(spark, data_dir), path)
+
+
+def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected and actual bookings per pickup zone and hour."""
+    return forecasts.zone_demand_forecast(inputs.feature_store(spark, data_dir), tables.zones(spark, data_dir))
+
+
+def customer_churn_scores(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Chance that each customer books again within 60 days; the model is saved to ``model_path``."""
+    return forecasts.customer_churn_scores(inputs.feature_store(spark, data_dir),
+                                           model_path or scratch_path(spark, "churn-model"))
+
+
+# The dashboard's reports that need only the feature store.
+STORE_REPORTS = {
+    "numeric_distributions": audit.numeric_profile,
+    "vehicle_stats": descriptive.vehicle_stats,
+    "vehicle_diagnostics": diagnostic.vehicle_diagnostics,
+    "rfm_segments": segmentation.rfm_scores,
+    "cohort_retention_rate": customers.cohort_retention,
+    "cohort_gbv": customers.cohort_gbv,
+    "location_performance": operations.location_performance,
+    "zone_flow": operations.zone_flow,
+    "vehicle_service_quality": operations.vehicle_service_quality,
+    "monthly_stats": operations.monthly_stats,
+    "prescriptions": prescriptive.prescription_summary,
+}
+
+
+def publish_report_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every report that the dashboard reads as CSV and list them with their row counts, as read back.
+
+    The feature store is written once, and the reports are built from it. A further run into
+    the same folder replaces the reports.
+    """
+    out = out_dir or scratch_path(spark, "reports")
+    store = write_feature_store(spark, data_dir, f"{out}/feature_store")
+    key = _data_version(spark, data_dir)
+    reports = {"data_quality_summary": raw_missing_token_profile(spark, data_dir)}
+    reports |= {name: report(store) for name, report in STORE_REPORTS.items()}
+    matrix = predictive.completion_feature_matrix(store)
+    reports["ml_results_classification"] = predictive.completion_classifier_metrics(
+        predictive.score_completion(matrix, predictive.fit_completion_models(matrix, cache_key=key)))
+    fares = predictive.fare_matrix(store)
+    reports["ml_results_fare"] = predictive.fare_model_report(
+        fares, predictive.fare_predictions(fares, predictive.fit_fare_models(fares, cache_key=key)))
+    features = segmentation.customer_cluster_features(store)
+    sinks.write_report(segmentation.cluster_profiles(features, segmentation.customer_clusters(features)),
+                       f"{out}/cluster_profiles")
+    written = []
+    for name, report in reports.items():
+        sinks.write_report(report, f"{out}/{name}")
+        written.append((name, sinks.read_report(spark, f"{out}/{name}", report.schema).count()))
+    return spark.createDataFrame(written, "report string, row_count long")
+
+
 # ---- streaming
 def stream_clean_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the export as a stream of arriving files and return the cleaned rows.

@@ -254,9 +254,10 @@ def feature_importances(model: PipelineModel, features=None, top: int = 15) -> l
 
 # ---------------------------------------------------------------- fare models
 
-def fare_matrix(fs: DataFrame, train_end=TRAIN_END, test_start=TEST_START) -> DataFrame:
+def fare_matrix(fs: DataFrame, train_end=TRAIN_END, test_start=TEST_START,
+                encoding: DataFrame | None = None) -> DataFrame:
     """Completed rides of each side with fare features and target."""
-    enc = location_target_encoding(fs, train_end=train_end)
+    enc = encoding if encoding is not None else location_target_encoding(fs, train_end=train_end)
     rows = (fs.withColumn("split", split_label(train_end=train_end, test_start=test_start))
               .filter(F.col("split").isNotNull() & F.col("is_completed")
                       & F.col("booking_value").isNotNull()))
@@ -268,12 +269,12 @@ def fare_matrix(fs: DataFrame, train_end=TRAIN_END, test_start=TEST_START) -> Da
 
 
 def fit_fare_models(matrix: DataFrame, *, trees: int = 200, max_depth: int = 10, seed: int = 42,
-                    save_dir: str | None = None, cache_key: tuple | None = None
-                    ) -> dict[str, PipelineModel]:
-    """Fit unpenalised least squares and a 200-tree forest (all features per split)."""
+                    save_dir: str | None = None, cache_key: tuple | None = None,
+                    names: tuple[str, ...] = ("linear", "random_forest")) -> dict[str, PipelineModel]:
+    """Fit unpenalised least squares and a 200-tree forest (all features per split), or those named."""
     train = _as_double(matrix.filter(F.col("split") == "train"), FARE_FEATURES).cache()
     models = {}
-    for name in ("linear", "random_forest"):
+    for name in names:
         key = cache_key + ("fare", name, trees, max_depth, seed) if cache_key else None
         if key and key in _MODEL_CACHE:
             models[name] = _MODEL_CACHE[key]
@@ -342,3 +343,27 @@ def score_ride_requests(fs: DataFrame, requests: DataFrame, train_end=TRAIN_END)
                          F.hour("requested_at").alias("hour"),
                          F.weekday("requested_at").alias("day_of_week"),
                          vector_to_array(F.col("probability"))[1].alias("completion_probability"))
+
+
+def save_fare_quoting(fs: DataFrame, path: str, train_end=TRAIN_END) -> None:
+    """Fit the linear fare model on past rides and save it with the place encoding that it reads."""
+    location_target_encoding(fs, train_end=train_end).write.mode("overwrite").parquet(f"{path}/encoding")
+    encoding = fs.sparkSession.read.parquet(f"{path}/encoding")
+    fit_fare_models(fare_matrix(fs, train_end=train_end, encoding=encoding), save_dir=path, names=("linear",))
+
+
+def request_fare_quotes(requests: DataFrame, path: str) -> DataFrame:
+    """Estimated fare of each distinct request from the model and encoding saved under ``path``.
+
+    A missing distance takes the median of the training rides, an unknown place the mean encoding;
+    a missing or unknown vehicle type sets no vehicle flag.
+    """
+    encoding = requests.sparkSession.read.parquet(f"{path}/encoding")
+    rows = requests.dropDuplicates(["request_id"]).withColumns({
+        "ride_distance": F.col("est_distance_km"), "hour": F.hour("requested_at"),
+        "day_of_week": F.weekday("requested_at"), "month": F.month("requested_at")})
+    rows = ENC.apply_target_encoding(rows, encoding, PLACE_COLUMNS)
+    rows = rows.select("*", *ENC.one_hot("vehicle_type", S.VEHICLE_TYPES, VEHICLE_FLAGS))
+    quoted = PipelineModel.load(f"{path}/fare_linear").transform(_as_double(rows, FARE_FEATURES))
+    return quoted.select("request_id", "customer_id", "requested_at", "vehicle_type", "est_distance_km",
+                         F.col("prediction").alias("estimated_fare"))

@@ -16,9 +16,20 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     writer.parquet(path)
 
 
+# Quotes inside cells are doubled, and spaces around text are kept.
+CSV_OPTIONS = {"header": True, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False,
+               "ignoreTrailingWhiteSpace": False}
+
+
 def write_report(df: DataFrame, path: str) -> None:
-    """Write a small report table as CSV with a header row."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Write a report table as CSV with a header row, in place of an earlier version."""
+    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+
+
+def read_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a report that ``write_report`` wrote; nulls, empty text and line breaks come back as they were."""
+    # An unquoted empty cell is null; a null mark that no text holds keeps quoted empty text apart from it.
+    return spark.read.schema(schema).options(**CSV_OPTIONS, multiLine=True, nullValue="\0").csv(path)
 
 
 def read_optional(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
