@@ -79,10 +79,9 @@ build_feature_store = on_feature_store(lambda fs: fs)
 build_feature_store.__doc__ = "Every cleaned booking with its derived feature columns."
 
 
-def merge_booking_exports(spark: SparkSession, data_dir: str, stored: str | None = None,
-                          target: str | None = None) -> DataFrame:
-    """One current row per booking, after merging the folder's export into the table of an earlier merge, if any."""
-    return merge_export(spark, inputs.cleaned(spark, data_dir), target or scratch_path(spark, "bookings"), stored)
+def merge_booking_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current row per booking of the export, as the first merge into a new table; ``merge_export`` adds to one."""
+    return merge_export(spark, inputs.cleaned(spark, data_dir), scratch_path(spark, "bookings"))
 
 
 def unmapped_locations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -323,9 +322,9 @@ def score_ride_requests(spark: SparkSession, data_dir: str) -> DataFrame:
                                           tables.requests(spark, data_dir))
 
 
-def request_fare_quotes(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Estimated fare of each ride request, from the fare model and place encoding saved in ``model_dir``."""
-    path = model_dir or scratch_path(spark, "fare-quotes")
+def request_fare_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated fare of each ride request, from a saved fare model and place encoding."""
+    path = scratch_path(spark, "fare-quotes")
     predictive.save_fare_quoting(inputs.feature_store(spark, data_dir), path)
     return predictive.request_fare_quotes(tables.requests(spark, data_dir), path)
 
@@ -335,10 +334,9 @@ def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.zone_demand_forecast(inputs.feature_store(spark, data_dir), tables.zones(spark, data_dir))
 
 
-def customer_churn_scores(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """Chance that each customer books again within 60 days; the model is saved to ``model_path``."""
-    return forecasts.customer_churn_scores(inputs.feature_store(spark, data_dir),
-                                           model_path or scratch_path(spark, "churn-model"))
+def customer_churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance that each customer books again within 60 days."""
+    return forecasts.customer_churn_scores(inputs.feature_store(spark, data_dir), scratch_path(spark, "churn-model"))
 
 
 # The dashboard's reports that need only the feature store.
@@ -357,13 +355,12 @@ STORE_REPORTS = {
 }
 
 
-def publish_report_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def write_report_tables(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
     """Write every report that the dashboard reads as CSV and list them with their row counts, as read back.
 
     The feature store is written once, and the reports are built from it. A further run into
     the same folder replaces the reports.
     """
-    out = out_dir or scratch_path(spark, "reports")
     store = write_feature_store(spark, data_dir, f"{out}/feature_store")
     key = _data_version(spark, data_dir)
     reports = {"data_quality_summary": raw_missing_token_profile(spark, data_dir)}
@@ -384,6 +381,11 @@ def publish_report_tables(spark: SparkSession, data_dir: str, out_dir: str | Non
     return spark.createDataFrame(written, "report string, row_count long")
 
 
+def publish_report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the dashboard's reports to a new folder and list them with their row counts."""
+    return write_report_tables(spark, data_dir, scratch_path(spark, "reports"))
+
+
 # ---- streaming
 def stream_clean_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the export as a stream of arriving files and return the cleaned rows.
