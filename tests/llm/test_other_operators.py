@@ -56,6 +56,21 @@ def test_nearest_vectors_reach_recall_and_order(spark):
     assert nearest.nearest_neighbours(df.limit(0), df).count() == 0
 
 
+def test_nearest_vectors_of_uneven_lengths_in_small_blocks(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "BLOCK", 64)  # far smaller than the table, so that the cells decide what is searched
+    rng = np.random.default_rng(8)
+    vectors = rng.normal(size=(3000, 64))
+    vectors *= (np.exp(rng.normal(0, 0.5, 3000)) / np.linalg.norm(vectors, axis=1))[:, None]
+    vectors[7] *= 30
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = {}
+    for r in nearest.nearest_neighbours(df, df.where("vec_id % 50 = 0")).collect():
+        got.setdefault(r.query_id, set()).add(r.vec_id)
+    assert sorted(got) == list(range(0, 3000, 50)) and {len(found) for found in got.values()} == {20}
+    best = {q: [i for i in np.argsort(-(vectors @ vectors[q])) if i != q][:20] for q in got}
+    assert np.mean([len(got[q] & set(best[q])) for q in got]) >= 18
+
+
 @pytest.mark.parametrize(("url", "want"), [
     ("http://A.Example.NET/en/x?q", ("a.example.net", "/en/x", "example.net/en/", "allow")), ("x://net/", ("net", "/", "net/", "block")),
     ("http://internet/", ("internet", "/", None, "allow")), ("http://b.net", ("b.net", "", None, "allow")), (None, ("", "", None, "allow")),
