@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tripsight import schema as S
 from tripsight.operators.merge import current_bookings, merge_export
-from tripsight.plans import audit, customers, inputs, jobs
+from tripsight.plans import audit, customers, inputs, jobs, segmentation
 from tripsight.sources import sinks
 
 DAY = dt.datetime(2024, 3, 1, 12)
@@ -40,6 +40,19 @@ def test_merging_pieces_in_any_order_keeps_the_latest_version(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "2" / "without_id")).count() == sum(r["booking_id"] is None for r in rows[:30])
 
 
+def test_cluster_labels_rest_on_the_same_sweep_as_the_selection(monkeypatch):
+    starts = []
+
+    def sweep(features, n_init):
+        starts.append(n_init)
+        raise InterruptedError
+    monkeypatch.setattr(segmentation, "kmeans_sweep", sweep)
+    for query in (segmentation.customer_clusters, segmentation.customer_cluster_selection):
+        with pytest.raises(InterruptedError):
+            query(None)
+    assert starts == [10, 10]
+
+
 def test_notices_ignore_the_first_ride_sent_again(spark):
     def row(customer, hours, booking, status="Completed"):
         return {"customer_id": customer, "booking_ts": DAY + dt.timedelta(hours=hours), "booking_id": booking,
