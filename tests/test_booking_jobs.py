@@ -40,6 +40,21 @@ def test_merging_pieces_in_any_order_keeps_the_latest_version(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "2" / "without_id")).count() == sum(r["booking_id"] is None for r in rows[:30])
 
 
+def test_the_export_is_merged_into_a_stored_table(spark, monkeypatch):
+    rows = bookings(spark, [{"booking_id": i, "booking_ts": t} for i, t in (
+        ("A", DAY), ("A", DAY + dt.timedelta(200)), ("B", DAY), ("C", None), ("D", DAY + dt.timedelta(200)), (None, DAY))])
+    stored = []
+
+    def merge(spark, export, target, before=None):
+        stored.append(before and spark.read.parquet(f"{before}/bookings").count())
+        return merge_export(spark, export, target, before)
+    monkeypatch.setattr(jobs, "merge_export", merge)
+    monkeypatch.setattr(inputs, "cleaned", lambda *_: rows)
+    got = jobs.merge_booking_exports(spark, "")
+    assert stored == [None, 3]
+    assert {tuple(r) for r in got.collect()} == {tuple(r) for r in current_bookings(rows).collect()}
+
+
 def test_cluster_labels_rest_on_the_same_sweep_as_the_selection(monkeypatch):
     starts = []
 

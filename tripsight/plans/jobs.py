@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripsight.operators import clean as C
 from tripsight.operators import features as FS
@@ -80,8 +81,12 @@ build_feature_store.__doc__ = "Every cleaned booking with its derived feature co
 
 
 def merge_booking_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current row per booking of the export, as the first merge into a new table; ``merge_export`` adds to one."""
-    return merge_export(spark, inputs.cleaned(spark, data_dir), scratch_path(spark, "bookings"))
+    """One current row per booking of the export, whose half-years are merged one after the other as they would arrive."""
+    rows = inputs.cleaned(spark, data_dir)
+    later = F.coalesce(F.month("booking_ts") > 6, F.lit(False))
+    first = scratch_path(spark, "bookings")
+    merge_export(spark, rows.where(~later), first)
+    return merge_export(spark, rows.where(later), scratch_path(spark, "bookings"), first)
 
 
 def unmapped_locations(spark: SparkSession, data_dir: str) -> DataFrame:
