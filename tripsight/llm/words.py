@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 _BASE = 0x9E3779B97F4A7C15 | 5
+_PIECE = 1 << 17  # bytes hashed at a time; the working arrays have many times this size
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _BYTE = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -21,9 +22,11 @@ _BYTE[65:91] = _BYTE[97:123]
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every bit of 64-bit values over all bits."""
-    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return x ^ (x >> np.uint64(32))
+    x = x ^ (x >> np.uint64(32))
+    for _ in range(2):
+        x *= np.uint64(0xD6E8FEB86659FD93)
+        x ^= x >> np.uint64(32)
+    return x
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -55,26 +58,41 @@ def text_blocks(texts: pa.Array, max_bytes: int = 1 << 20) -> Iterator[tuple[int
         row = end
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The words' hashes, and for each row where its words begin (with one closing entry)."""
-    if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    solid = ~_SPACE[data]
-    edges = offsets[offsets < len(data)]
-    before = np.empty(len(data), bool)
-    before[0] = False
-    before[1:] = solid[:-1]
-    before[edges] = False
-    after = np.empty(len(data), bool)
-    after[-1] = False
-    after[:-1] = solid[1:]
-    after[edges[edges > 0] - 1] = False
-    starts = np.flatnonzero(solid & ~before)
-    ends = np.flatnonzero(solid & ~after) + 1
-    up, down = (_powers(base, len(data)) for base in (_BASE, pow(_BASE, -1, 2**64)))
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE[data] * up, out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts]), np.searchsorted(starts, offsets)
+def word_hashes(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """The words' hashes, and for each row where its words begin (with one closing entry).
+
+    gaps tells for each byte value whether it separates words. The bytes are hashed piece by piece, so that
+    one very long text takes little more memory than its words' hashes; a word cut by a piece's end is joined again.
+    """
+    up, down = (_powers(base, min(len(data), _PIECE)) for base in (_BASE, pow(_BASE, -1, 2**64))) if len(data) else (None, None)
+    first, found, total, open_bytes = np.zeros(len(offsets), np.int64), [np.zeros(0, np.uint64)], 0, 0
+    for at in range(0, len(data), _PIECE):
+        part = data[at:at + _PIECE]
+        low, high = np.searchsorted(offsets, [at, at + len(part)])
+        edges = offsets[low:high] - at
+        solid = ~gaps[part]
+        opens, closes = solid.copy(), solid.copy()
+        opens[1:] &= ~solid[:-1]
+        closes[:-1] &= ~solid[1:]
+        opens[edges] = solid[edges]
+        closes[edges[edges > 0] - 1] = solid[edges[edges > 0] - 1]
+        starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(_BYTE[part] * up[:len(part)], out=sums[1:])
+        hashes = (sums[ends] - sums[starts]) * down[starts]
+        reaches_end = len(ends) and ends[-1] == len(part)
+        tail = int(len(part) - starts[-1]) if reaches_end else 0
+        if open_bytes and solid[0] and not (len(edges) and edges[0] == 0):
+            found[-1][-1:] += hashes[:1] * np.uint64(pow(_BASE, open_bytes, 2**64))
+            tail += open_bytes if len(starts) == 1 else 0
+            starts, hashes = starts[1:], hashes[1:]
+        open_bytes = tail if reaches_end else 0
+        first[low:high] = total + np.searchsorted(starts, edges)
+        total += len(hashes)
+        if len(hashes):
+            found.append(hashes)
+    first[np.searchsorted(offsets, len(data)):] = total
+    return mix(np.concatenate(found)), first
 
 
 def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
@@ -84,7 +102,8 @@ def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
         return np.zeros(0, np.uint64)
     total = np.zeros(n, np.uint64)
     for i in range(length):
-        total = total * np.uint64(_BASE) + words[i:i + n]
+        total *= np.uint64(_BASE)
+        total += words[i:i + n]
     return mix(total)
 
 
