@@ -12,6 +12,7 @@ every text shuffled to find its tokens, which costs far more than encoding a com
 from __future__ import annotations
 
 import base64
+import hashlib
 import re
 from collections import defaultdict
 from collections.abc import Iterator
@@ -26,8 +27,8 @@ from pyspark.sql import functions as F
 from tripsight.llm.tokens import PRE_TOKENS, vocabulary_path
 
 STRETCH = 1 << 16  # characters split at a time
-NEW_WORDS = 1 << 16  # words in one index
-KNOWN_WORDS = 1 << 18  # words whose tokens a task keeps
+NEW_WORDS = 1 << 15  # words in one index
+KNOWN_WORDS = 1 << 17  # words whose tokens a task keeps
 _CUT = re.compile(r"[!-~](?=[ \n])")  # here a word always ends
 
 
@@ -37,6 +38,11 @@ def load_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def load_tokens(path: str) -> dict[int, bytes]:
+    """A vocabulary file's tokens by id."""
+    return {rank: token for token, rank in load_ranks(path).items()}
+
+
 def replay_merges(words: list[bytes], ranks: dict[bytes, int]) -> list[list[bytes]]:
     """The tokens of each word.
 
@@ -128,7 +134,7 @@ class Encoder:
         return [b"".join(b"".join(map(known, words)) for words in stretches[a:b]) for a, b in zip(first[:-1], first[1:], strict=True)]
 
 
-def _few(texts: pa.Array, most: int = 1 << 21) -> Iterator[list[str]]:
+def _few(texts: pa.Array, most: int = 1 << 19) -> Iterator[list[str]]:
     """The texts in lists of about most characters, at least one in each; null is an empty text."""
     some, held = [], 0
     for text in texts:
@@ -142,15 +148,18 @@ def _few(texts: pa.Array, most: int = 1 << 21) -> Iterator[list[str]]:
 
 def token_ids(text: str, vocabulary: str) -> Column:
     """A text column's token ids as array<int>; null and empty texts have none. Special tokens are plain text."""
+    task: list[Encoder] = []  # filled in each task
 
     @F.arrow_udf("array<int>")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(load_ranks(vocabulary))
-        for texts in batches:
-            found = [ids for some in _few(texts) for ids in encoder.encode(some)]
-            ends = np.cumsum([0, *(len(ids) // 4 for ids in found)])
-            ids = pa.array(np.frombuffer(b"".join(found), "<i4"), pa.int32())
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)
+    def encode(texts: pa.Array) -> pa.Array:
+        if not task:
+            task.append(Encoder(load_ranks(vocabulary)))
+        parts, ends = [], [0]
+        for some in _few(texts):
+            found = task[0].encode(some)
+            ends += [len(ids) // 4 for ids in found]
+            parts.append(np.frombuffer(b"".join(found), "<i4"))
+        return pa.ListArray.from_arrays(pa.array(np.cumsum(ends), pa.int32()), pa.array(np.concatenate(parts), pa.int32()))
 
     return encode(F.col(text))
 
@@ -163,26 +172,36 @@ def _lists(ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def decoded_bytes(ids: str, vocabulary: str) -> Column:
     """The bytes that an array of token ids stands for; null ids give none."""
+    task: list[dict[int, bytes]] = []
 
     @F.arrow_udf("binary")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        token = {rank: part for part, rank in load_ranks(vocabulary).items()}.__getitem__
-        for lists in batches:
-            flat, first = _lists(lists)
-            yield pa.array([b"".join(map(token, flat[a:b].tolist())) for a, b in zip(first[:-1], first[1:], strict=True)], pa.binary())
+    def decode(lists: pa.Array) -> pa.Array:
+        if not task:
+            task.append(load_tokens(vocabulary))
+        flat, first = _lists(lists)
+        return pa.array([b"".join(map(task[0].__getitem__, flat[a:b].tolist())) for a, b in zip(first[:-1], first[1:], strict=True)], pa.binary())
 
     return decode(F.col(ids))
 
 
-def packed_ids(ids: str) -> Column:
-    """An array of token ids as bytes, each a little-endian unsigned 32-bit integer."""
+def token_digests(ids: Column, vocabulary: str) -> Column:
+    """For arrays of token ids how many there are, and SHA-256 digests of the ids (as little-endian unsigned 32-bit integers)
+    and of the bytes that they decode to."""
+    task: list[dict[int, bytes]] = []
 
-    @F.arrow_udf("binary")
-    def pack(lists: pa.Array) -> pa.Array:
+    @F.arrow_udf("struct<n_tokens:long,ids_sha256:string,decoded_sha256:string>")
+    def digest(lists: pa.Array) -> pa.Array:
+        if not task:
+            task.append(load_tokens(vocabulary))
         flat, first = _lists(lists)
-        return pa.array([flat[a:b].astype("<u4").tobytes() for a, b in zip(first[:-1], first[1:], strict=True)], pa.binary())
+        coded, decoded = [], []
+        for a, b in zip(first[:-1], first[1:], strict=True):
+            coded.append(hashlib.sha256(flat[a:b].astype("<u4").tobytes()).hexdigest())
+            decoded.append(hashlib.sha256(b"".join(map(task[0].__getitem__, flat[a:b].tolist()))).hexdigest())
+        return pa.StructArray.from_arrays([pa.array(np.diff(first), pa.int64()), pa.array(coded, pa.string()), pa.array(decoded, pa.string())],
+                                          names=["n_tokens", "ids_sha256", "decoded_sha256"])
 
-    return pack(F.col(ids))
+    return digest(ids)
 
 
 def encode_documents(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
@@ -192,8 +211,6 @@ def encode_documents(docs: DataFrame, vocabulary: str, text: str = "text", ids:
 
 def document_tokens(spark, data_dir: str) -> DataFrame:
     """Encode every document and decode it again: doc_id, n_tokens, and digests of the ids and of the decoded bytes."""
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    coded = encode_documents(docs, vocabulary_path()).select(
-        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), packed_ids("token_ids").alias("packed"),
-        decoded_bytes("token_ids", vocabulary_path()).alias("decoded"))
-    return coded.select("doc_id", "n_tokens", F.sha2("packed", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    found = token_digests(token_ids("text", vocabulary_path()), vocabulary_path())  # both run in one pass over the texts
+    return docs.select("doc_id", found.alias("found")).select("doc_id", "found.*")

@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -33,7 +32,10 @@ BLOCK = 4
 START, SYSTEM, USER, ASSISTANT = range(4)
 FOLLOWS = [USER, USER, ASSISTANT, USER]  # the turn to add after each state
 ROLES = [None, "system", "user", "assistant"]
-SYMBOLS = 16  # kind of role (s, u, a, other) times 4, plus fault
+# What matters for the edits of a turn, whose code is its kind of role (s, u, a, other) times 4 plus its fault: whether it
+# must go (0), or else its kind of role and whether it is cut off.
+CODE_SYMBOLS = np.array([0 if code % 4 in (1, 2) else 1 + code // 4 * 2 + code % 4 // 3 for code in range(16)])
+SYMBOLS = 9
 
 
 class Step(NamedTuple):
@@ -46,10 +48,9 @@ class Step(NamedTuple):
 
 def _steps(symbol: int, state: int) -> list[Step]:
     """What can be done with a turn in a state, in the order of the edits' letters; adding a turn before it isn't among them."""
-    kind, fault = divmod(symbol, 4)
     steps = [Step("D", DELETE, state)]
-    if FAULTS[fault] not in ("blank", "duplicate"):
-        extra = CUT_OFF if FAULTS[fault] == "truncated" else 0
+    if symbol:
+        kind, extra = (symbol - 1) // 2, CUT_OFF if symbol % 2 == 0 else 0
         if kind + 1 == FOLLOWS[state] or (kind + 1 == SYSTEM and state == START):
             steps.append(Step("K", extra, kind + 1))
         steps.append(Step("R", REROLE + extra, FOLLOWS[state]))
@@ -91,7 +92,6 @@ def _choose(costs: list[int], options: list[list[Step]], behind: list[int]) -> l
     return chosen
 
 
-@cache
 def tables() -> Tables:
     """The tables for single turns and for blocks of them. Vector 0 is the one behind the last turn."""
     stop = [[Step("", 0, START)], [], [], [Step("", 0, ASSISTANT)]]
@@ -122,9 +122,8 @@ def _blocks(symbols: np.ndarray) -> tuple[list[int], list[int]]:
     return (symbols[:whole].reshape(-1, BLOCK).astype(np.int64) @ SYMBOLS ** np.arange(BLOCK - 1, -1, -1)).tolist(), symbols[whole:].tolist()
 
 
-def trace(symbols: np.ndarray, behind: int = 0, state: int = START) -> list[list[Step]]:
+def trace(t: Tables, symbols: np.ndarray, behind: int = 0, state: int = START) -> list[list[Step]]:
     """Each turn's edits, given the vector behind the last turn and the state before the first."""
-    t = tables()
     blocks, rest = _blocks(symbols)
     borders = [behind]
     for symbol in reversed(rest):
@@ -144,9 +143,8 @@ def trace(symbols: np.ndarray, behind: int = 0, state: int = START) -> list[list
     return found
 
 
-def sum_up(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def sum_up(t: Tables, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For every vector behind some turns: the vector before them and, by state before them, the state after them."""
-    t = tables()
     blocks, rest = _blocks(symbols)
     before = np.arange(len(t.before[0]))
     after = np.broadcast_to(np.arange(4), (len(before), 4))
@@ -159,36 +157,37 @@ def sum_up(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(conversation, places, symbols) of each conversation in a task's sorted rows."""
+    """(conversation, places, turns' codes) of each conversation in a task's sorted rows."""
     held: list[tuple] = []
     joined = lambda: (held[0][0], *(np.concatenate([h[i] for h in held]) for i in (1, 2)))
     for batch in batches:
-        conversation, place, symbol = (c.to_numpy() for c in batch.columns)
+        conversation, place, code = (c.to_numpy() for c in batch.columns)
         cuts = [0, *(np.flatnonzero(np.diff(conversation)) + 1), len(batch)]
         for a, b in zip(cuts[:-1], cuts[1:], strict=True):
             if a < b and held and held[0][0] != conversation[a]:
                 yield joined()
                 held = []
             if a < b:
-                held.append((int(conversation[a]), place[a:b], symbol[a:b]))
+                held.append((int(conversation[a]), place[a:b], code[a:b]))
     if held:
         yield joined()
 
 
-def _borders(symbols: DataFrame) -> dict[int, tuple]:
+def _borders(codes: DataFrame) -> dict[int, tuple]:
     """For each piece of a conversation that is spread over tasks, by its first place: the vector behind it, the state and the
-    symbol before it, and whether it is the last. Only a task's first and last conversations can be spread."""
+    code before it, and whether it is the last. Only a task's first and last conversations can be spread."""
 
     def outer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = last = None
+        t = tables()
         for piece in _pieces(batches):
             first, last = first or piece, piece
         for conversation, places, codes in [first, last][first is last:] if first else []:
-            before, after = sum_up(codes)
+            before, after = sum_up(t, CODE_SYMBOLS[codes])
             yield pa.RecordBatch.from_pylist([{"conversation": conversation, "place": int(places[0]), "last": int(codes[-1]),
                                                "before": before.tolist(), "after": after.ravel().tolist()}])
 
-    rows = symbols.mapInArrow(outer, "conversation long, place long, last long, before array<long>, after array<long>").collect()
+    rows = codes.mapInArrow(outer, "conversation long, place long, last long, before array<long>, after array<long>").collect()
     pieces: dict[int, list] = {}
     for row in sorted(rows, key=lambda r: r.place):  # two for each task at most
         pieces.setdefault(row.conversation, []).append(row)
@@ -230,30 +229,30 @@ def repair_conversations(turns: DataFrame) -> DataFrame:
     first = rows.groupBy("conv_id", said).agg(F.min("place").alias("first")).select("first")
     kind = F.coalesce(F.nullif(F.instr(F.lit(INITIALS), F.left("role", F.lit(1))) * F.length(F.left("role", F.lit(1))), F.lit(0)), F.lit(4)) - 1
     fault = F.when((_fault("text") != 1) & F.col("first").isNull(), 2).otherwise(_fault("text"))
-    symbols = (rows.join(first, F.col("place") == F.col("first"), "left").select("conv_id", "place", (kind * 4 + fault).cast("int").alias("symbol"))
+    codes = (rows.join(first, F.col("place") == F.col("first"), "left").select("conv_id", "place", (kind * 4 + fault).cast("int").alias("code"))
                .repartitionByRange(parts, "place").sortWithinPartitions("place").checkpoint())
-    borders = _borders(symbols)
+    borders = _borders(codes)
 
     def edit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["at", "step", "edit", "cost", "new_role", "fault", "illegal"]
         kinds = [pa.int64(), pa.int32(), pa.string(), pa.int64(), pa.string(), pa.string(), pa.bool_()]
-        out: list[tuple] = []
+        t, out = tables(), []
 
         def batch() -> pa.RecordBatch:
             return pa.record_batch([pa.array(c, k) for c, k in zip(zip(*out, strict=True), kinds, strict=True)], names=names)
 
         for _, places, codes in _pieces(batches):
             behind, state, previous, last = borders.get(int(places[0]), (0, START, None, True))
-            edits = trace(codes, behind, state)
-            for place, symbol, steps in zip(places.tolist(), codes.tolist(), edits, strict=True):
-                illegal = previous is not None and (previous // 4, symbol // 4) not in ((0, 1), (1, 2), (2, 1))
+            edits = trace(t, CODE_SYMBOLS[codes], behind, state)
+            for place, code, steps in zip(places.tolist(), codes.tolist(), edits, strict=True):
+                illegal = previous is not None and (previous // 4, code // 4) not in ((0, 1), (1, 2), (2, 1))
                 for n, step in enumerate(steps):
                     own = step.edit != "I"
                     out.append((place, n, step.edit, step.cost, ROLES[step.state] if step.edit in "IR" else None,
-                                FAULTS[symbol % 4] if own else None, illegal and own))
-                previous = symbol
+                                FAULTS[code % 4] if own else None, illegal and own))
+                previous = code
             if last:
-                for n, step in enumerate(tables().ends[edits[-1][-1].state], len(edits[-1])):
+                for n, step in enumerate(t.ends[edits[-1][-1].state], len(edits[-1])):
                     out.append((int(places[-1]), n, step.edit, step.cost, ROLES[step.state], None, False))
             if len(out) > 10_000:
                 yield batch()
@@ -261,7 +260,7 @@ def repair_conversations(turns: DataFrame) -> DataFrame:
         if out:
             yield batch()
 
-    edits = symbols.mapInArrow(edit, "at long, step int, edit string, cost long, new_role string, fault string, illegal boolean")
+    edits = codes.mapInArrow(edit, "at long, step int, edit string, cost long, new_role string, fault string, illegal boolean")
     return rows.join(edits, F.col("place") == F.col("at")).select(
         "conv_id", "place", "step", "edit", "cost", F.coalesce("new_role", "role").alias("role"),
         F.when(F.col("edit") == "I", "").otherwise(F.col("text")).alias("text"), "fault", "illegal")
