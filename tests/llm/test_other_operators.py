@@ -85,3 +85,10 @@ def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(0, 60)] + [(100, i) for i in range(101, 160)] + [(300, 300), (7, 3)]
     got = dict(map(tuple, components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()))
     assert got == {**dict.fromkeys(range(61), 0), **dict.fromkeys(range(100, 160), 100)}
+
+
+def test_page_columns_named_like_results_stay(spark):
+    rules = spark.createDataFrame(url_filter.RULES, "action string, host string, path string")
+    pages = spark.createDataFrame([("http://a.net/", "own", "my", 1)], "url string, action string, rule string, labels int")
+    assert url_filter.judge_urls(pages, rules).first().asDict() == {
+        "url": "http://a.net/", "action": "own", "rule": "my", "labels": 1, "host": "a.net", "path": "/", "url_rule": "net/", "verdict": "block"}

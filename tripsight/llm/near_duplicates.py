@@ -103,25 +103,39 @@ def common_members(docs: DataFrame, words: int) -> bytes:
     of them, those that fewer than three texts had, so that only the frequent ones are shuffled.
     """
 
-    def tally(sets: dict[int, np.ndarray]) -> pa.RecordBatch:
-        runs, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *sets.values()]), return_counts=True)
-        return pa.record_batch([pa.array(runs[n > 2].view(np.int64)), pa.array(n[n > 2], pa.int64())], names=["run", "n"])
+    def tally(runs: np.ndarray) -> pa.RecordBatch:
+        runs.sort()  # in place: this is the largest thing that a task holds
+        often = np.unique(runs[2:][runs[2:] == runs[:-2]])
+        n = np.searchsorted(runs, often, "right") - np.searchsorted(runs, often)
+        return pa.record_batch([pa.array(often.view(np.int64)), pa.array(n, pa.int64())], names=["run", "n"])
 
     def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sets, held = {}, 0
+        runs, held, seen = np.empty(COUNTED_MEMBERS, np.uint64), 0, set()
         for batch in batches:
             for members in shingle_sets(batch.column(0), words):
-                sets[int(members.sum(dtype=np.uint64))] = members  # equal sets count once
-                held += len(members)
-                if held >= COUNTED_MEMBERS:
-                    yield tally(sets)
-                    sets, held = {}, 0
-        yield tally(sets)
+                name = int(members.sum(dtype=np.uint64))
+                if name in seen:  # equal sets count once
+                    continue
+                seen.add(name)
+                while len(members):
+                    some = members[:COUNTED_MEMBERS - held]
+                    runs[held:held + len(some)] = some
+                    held, members = held + len(some), members[len(some):]
+                    if held == COUNTED_MEMBERS:
+                        yield tally(runs)
+                        held, seen = 0, set()
+        yield tally(runs[:held])
 
     counts = docs.select("text").mapInArrow(frequent, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
     return hash_filter(counts.where(F.col("n") >= COMMON), "run")
 
 
+def _slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, since results can be larger than texts."""
+    for batch in batches:
+        yield from (batch.slice(at, rows) for at in range(0, len(batch), rows))
+
+
 def _points(sets: list[np.ndarray]) -> np.ndarray:
     """Members counted by group; the hash's top bits name the group."""
     return np.array([np.bincount((s >> np.uint64(58)).astype(np.int64), minlength=GROUPS) for s in sets], np.int32)
@@ -194,7 +208,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, key: str
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = filter_bits(common)
         seen: set[int] = set()  # equal sets in a task need their keys once
-        for batch in batches:
+        for batch in _slices(batches):
             sizes, names, keys = [], [], []
             for members in shingle_sets(batch.column(1), words):
                 name = int(mix(np.array([mix(members).sum(dtype=np.uint64) + np.uint64(len(members))]))[0].view(np.int64))
@@ -206,7 +220,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, key: str
                 rare = members[~maybe_held(bits, members)]
                 keys.append(block_keys(members, rare, classes, percent).view(np.int64))
                 seen.add(name)
-                if len(seen) > 1_000_000:
+                if len(seen) > 200_000:
                     seen.clear()
             yield pa.record_batch([batch.column(0).cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(names, pa.int64()),
                                    pa.array(keys, pa.list_(pa.int64()))], names=["key", "n", "set", "keys"])
@@ -243,7 +257,7 @@ def _links(docs: DataFrame, members: DataFrame, words: int, percent: int) -> Dat
                          F.explode(F.array_distinct(F.array("a.part", "b.part"))).alias("part"))
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             sets = pa.array([s.tobytes() for s in shingle_sets(batch.column(5), words)], pa.binary())
             yield pa.record_batch([*batch.columns[:5], sets], names=["around", "low", "high", "part", "set", "members"])
 

@@ -36,11 +36,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
     if the URL's path starts with the rule's. The longest rule wins, at equal
     length a block. Null and unusable URLs have an empty host and path; URLs
     that no rule fits have a null rule and the default verdict. Equal host and
-    path are judged once, however many pages have them.
+    path are judged once, however many pages have them. A result whose name pages has already is called url_host, url_rule and so on.
     """
     rules = rules.select("action", F.concat("host", "path").alias("rule"), F.size(F.split("host", r"\.")).alias("labels"),
                          F.length("path").alias("depth"))
-    parted = pages.withColumn("host", F.coalesce(url_host(url), F.lit(""))).withColumn("path", F.coalesce(url_path(url), F.lit("")))
+    parted = pages.select(F.struct(*pages.columns).alias("page"), F.coalesce(url_host(url), F.lit("")).alias("host"),
+                          F.coalesce(url_path(url), F.lit("")).alias("path"))
     shapes = rules.select("labels", "depth").distinct().collect()  # few: labels and lengths that rules have, not rules
     labels, depth = F.size(F.split("host", r"\.")), F.length("path")
     forms = [F.when((labels >= s.labels) & (depth >= s.depth),
@@ -53,7 +54,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
     fitting = asked.join(rules, "short").where("asked = digest")
     winner = fitting.groupBy("host", "path").agg(F.max(F.struct(F.length("rule"), "action", "rule")).alias("winner"))
     judged = parted.join(winner.select("host", "path", "winner.action", "winner.rule"), ["host", "path"], "left")
-    return judged.withColumn("verdict", F.coalesce("action", F.lit(default))).drop("action")
+    found = {"host": F.col("host"), "path": F.col("path"), "rule": F.col("rule"), "verdict": F.coalesce("action", F.lit(default))}
+    kept = [F.col("page")[c].alias(c) for c in pages.columns]
+    return judged.select(*kept, *(c.alias(f"url_{name}" if name in pages.columns else name) for name, c in found.items()))
 
 
 def judge_pages(spark, data_dir: str) -> DataFrame:

@@ -43,13 +43,14 @@ def text_blocks(texts: pa.Array, max_bytes: int = 1 << 20) -> Iterator[tuple[int
     """
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
-    if texts.null_count:
-        texts = texts.fill_null("")
     if not len(texts):
         return
-    texts = texts.cast(pa.large_string())
+    kind = np.int64 if pa.types.is_large_string(texts.type) else np.int32
     _, offsets, data = texts.buffers()
-    offsets = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    offsets = np.frombuffer(offsets, kind)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
+    if texts.null_count and np.diff(offsets)[texts.is_null().to_numpy(zero_copy_only=False)].any():  # nulls may hide bytes
+        yield from text_blocks(texts.fill_null(""), max_bytes)
+        return
     data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
     row = 0
     while row < len(texts):
