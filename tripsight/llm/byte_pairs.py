@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from tripsight.llm.tokens import PRE_TOKENS, vocabulary_path
 
 STRETCH = 1 << 16  # characters split at a time
-NEW_WORDS = 1 << 15  # words in one index
-KNOWN_WORDS = 1 << 17  # words whose tokens a task keeps
+NEW_WORDS = 1 << 16  # words in one index
+KNOWN_WORDS = 1 << 19  # words whose tokens a task keeps
 _CUT = re.compile(r"[!-~](?=[ \n])")  # here a word always ends
 
 
@@ -63,9 +63,9 @@ def replay_merges(words: list[bytes], ranks: dict[bytes, int]) -> list[list[byte
         before += [0, *range(begin, begin + len(pieces) - 1)]
         after += [*range(begin + 1, begin + len(pieces)), 0]
         due += [*map(rank_of, map(add, pieces, pieces[1:])), None]
-        for place in range(begin, begin + len(pieces) - 1):
-            index[due[place]].append(place)
-    index.pop(None, None)
+    for place, rank in enumerate(due):
+        if rank is not None:
+            index[rank].append(place)
     waiting = list(index)
     heapify(waiting)
     while waiting:
@@ -80,13 +80,19 @@ def replay_merges(words: list[bytes], ranks: dict[bytes, int]) -> list[list[byte
             due[gone] = due[place] = None
             if right:
                 before[right] = place
-            for at, pair in ((place, right and merged + parts[right]), (left, left and parts[left] + merged)):
-                if pair:
-                    new = due[at] = rank_of(pair)
-                    if new is not None:
-                        if new not in index:
-                            heappush(waiting, new)
-                        index[new].append(at)
+                new = due[place] = rank_of(merged + parts[right])
+                if new in index:
+                    index[new].append(place)
+                elif new is not None:
+                    index[new] = [place]
+                    heappush(waiting, new)
+            if left:
+                new = due[left] = rank_of(parts[left] + merged)
+                if new in index:
+                    index[new].append(left)
+                elif new is not None:
+                    index[new] = [left]
+                    heappush(waiting, new)
             if waiting and waiting[0] < rank and n < len(places):  # a new pair comes before the rest of these
                 index[rank] = places[n:]
                 heappush(waiting, rank)
@@ -108,15 +114,16 @@ class Encoder:
         import regex
 
         self.ranks, self.split, self.known = ranks, regex.compile(pattern).findall, {}
+        self.ids = {token: rank.to_bytes(4, "little") for token, rank in ranks.items()}
 
     def _learn(self, words: list[str]) -> None:
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        new = list({word for word in words if word not in self.known})
+        new = list(set(words).difference(self.known))
         for i in range(0, len(new), NEW_WORDS):
             some = new[i:i + NEW_WORDS]
             for word, tokens in zip(some, replay_merges([w.encode() for w in some], self.ranks), strict=True):
-                self.known[word] = np.array([self.ranks[t] for t in tokens], "<u4").tobytes()
+                self.known[word] = b"".join(map(self.ids.__getitem__, tokens))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's token ids as little-endian 32-bit integers."""
