@@ -58,10 +58,10 @@ def test_the_export_is_merged_into_a_stored_table(spark, monkeypatch):
 def test_cluster_labels_rest_on_the_same_sweep_as_the_selection(monkeypatch):
     starts = []
 
-    def sweep(features, n_init):
-        starts.append(n_init)
+    def sweep(features, tried):
+        starts.append(tried)
         raise InterruptedError
-    monkeypatch.setattr(segmentation, "kmeans_sweep", sweep)
+    monkeypatch.setattr(segmentation, "_cluster_sweep", sweep)
     for query in (segmentation.customer_clusters, segmentation.customer_cluster_selection):
         with pytest.raises(InterruptedError):
             query(None)

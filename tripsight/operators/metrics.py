@@ -54,19 +54,12 @@ def top_n(df: DataFrame, order: Sequence[Column], n: int, rank_col: str = "rank"
 def exact_quantiles(c: str | Column, probs: Sequence[float]) -> Column:
     """Exact quantiles with linear interpolation (array, one per prob).
 
-    Spark keeps a value -> count map per group, so memory follows the
-    number of distinct values, not rows.
+    For measures with few different values, such as minutes or days: Spark keeps
+    a value -> count map per group in one task. For others use ``quantiles.distribution``.
     """
     return F.percentile(E.col(c), F.array(*[F.lit(float(p)) for p in probs]))
 
 
-def describe(c: str | Column, probs: Sequence[float] = (0.25, 0.5, 0.75)) -> list[Column]:
-    """count, mean, sample std, min, quantiles array (``_q``), max of a column."""
-    x = E.col(c)
-    return [F.count(x).alias("n"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"),
-            F.min(x).alias("min"), exact_quantiles(x, probs).alias("_q"), F.max(x).alias("max")]
-
-
 def equal_width_histogram(df: DataFrame, measures: Mapping[str, int], *,
                           first_bin: int = 1, low: str = "bin_low", high: str = "bin_high",
                           count: str = "count", mean: str | None = None) -> DataFrame:

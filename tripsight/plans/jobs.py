@@ -255,7 +255,12 @@ def rolling_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 completion_split_profile = on_feature_store(predictive.completion_split_profile)
 location_target_encoding = on_feature_store(predictive.location_target_encoding)
-completion_feature_matrix = on_feature_store(predictive.completion_feature_matrix)
+
+
+def completion_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leak-checked feature rows for predicting completion, written as a train and a test table."""
+    matrix = predictive.completion_feature_matrix(inputs.feature_store(spark, data_dir))
+    return predictive.write_feature_tables(matrix, scratch_path(spark, "completion-features"))
 
 
 def feature_null_leak_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -271,7 +276,7 @@ def _data_version(spark: SparkSession, data_dir: str) -> tuple:
 def _completion(spark: SparkSession, data_dir: str):
     matrix = completion_feature_matrix(spark, data_dir)
     key = _data_version(spark, data_dir)
-    models = predictive.fit_completion_models(matrix, cache_key=key)
+    models = predictive.fit_completion_models(matrix, cache_key=key, save_dir=scratch_path(spark, "completion-models"))
     return matrix, models
 
 
@@ -306,7 +311,7 @@ def completion_feature_importances(spark: SparkSession, data_dir: str) -> DataFr
 def _fare(spark: SparkSession, data_dir: str):
     matrix = predictive.fare_matrix(inputs.feature_store(spark, data_dir))
     key = _data_version(spark, data_dir)
-    models = predictive.fit_fare_models(matrix, cache_key=key)
+    models = predictive.fit_fare_models(matrix, cache_key=key, save_dir=scratch_path(spark, "fare-models"))
     return matrix, predictive.fare_predictions(matrix, models)
 
 
@@ -372,10 +377,10 @@ def write_report_tables(spark: SparkSession, data_dir: str, out: str) -> DataFra
     reports |= {name: report(store) for name, report in STORE_REPORTS.items()}
     matrix = predictive.completion_feature_matrix(store)
     reports["ml_results_classification"] = predictive.completion_classifier_metrics(
-        predictive.score_completion(matrix, predictive.fit_completion_models(matrix, cache_key=key)))
+        predictive.score_completion(matrix, predictive.fit_completion_models(matrix, cache_key=key, save_dir=f"{out}/models")))
     fares = predictive.fare_matrix(store)
     reports["ml_results_fare"] = predictive.fare_model_report(
-        fares, predictive.fare_predictions(fares, predictive.fit_fare_models(fares, cache_key=key)))
+        fares, predictive.fare_predictions(fares, predictive.fit_fare_models(fares, cache_key=key, save_dir=f"{out}/models")))
     features = segmentation.customer_cluster_features(store)
     sinks.write_report(segmentation.cluster_profiles(features, segmentation.customer_clusters(features)),
                        f"{out}/cluster_profiles")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tripsight import schema as S
 from tripsight.functions import expressions as E
 from tripsight.operators import metrics as M
+from tripsight.operators.quantiles import distribution, value_counts
 from tripsight.plans.inputs import FEATURE_STORE_SQL as _FS
 
 
@@ -196,17 +197,14 @@ def vehicle_supply_demand(fs: DataFrame) -> DataFrame:
 def fare_box_stats(fs: DataFrame) -> DataFrame:
     """Box-plot summary of completed fares per vehicle type, with Tukey fences."""
     d = fs.filter(F.col("is_completed") & F.col("booking_value").isNotNull() & F.col("vehicle_type").isNotNull())
-    g = d.groupBy("vehicle_type").agg(*M.describe("booking_value"))
-    g = g.select("vehicle_type", "n", "mean", "std", "min", F.col("_q")[0].alias("q1"),
-                 F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"), "max")
+    counts = value_counts(d, "booking_value", ["vehicle_type"])
+    g = distribution(counts, ["vehicle_type"]).select(
+        "vehicle_type", "n", "mean", "std", "min", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"), "max")
     iqr = F.col("q3") - F.col("q1")
-    g = g.withColumns({"lower_fence": F.col("q1") - 1.5 * iqr,
-                       "upper_fence": F.col("q3") + 1.5 * iqr})
-    fences = g.select("vehicle_type", "lower_fence", "upper_fence")
-    out = (d.join(fences, "vehicle_type")
-             .groupBy("vehicle_type")
-             .agg(E.count_where(F.col("booking_value") < F.col("lower_fence")).alias("outliers_low"),
-                  E.count_where(F.col("booking_value") > F.col("upper_fence")).alias("outliers_high")))
+    g = g.withColumns({"lower_fence": F.col("q1") - 1.5 * iqr, "upper_fence": F.col("q3") + 1.5 * iqr})
+    outside = lambda condition: F.sum(F.when(condition, F.col("n")).otherwise(0))
+    out = (counts.join(g.select("vehicle_type", "lower_fence", "upper_fence"), "vehicle_type").groupBy("vehicle_type")
+                 .agg(outside(F.col("x") < F.col("lower_fence")).alias("outliers_low"), outside(F.col("x") > F.col("upper_fence")).alias("outliers_high")))
     return g.join(out, "vehicle_type", "left")
 
 
@@ -232,10 +230,10 @@ def vehicle_service_quality(fs: DataFrame) -> DataFrame:
 def fare_distribution_by_slot(fs: DataFrame) -> DataFrame:
     """Exact distribution of completed fares per time slot."""
     d = fs.filter(F.col("is_completed") & F.col("booking_value").isNotNull() & F.col("time_slot").isNotNull())
-    g = d.groupBy("time_slot").agg(*M.describe("booking_value"))
+    g = distribution(value_counts(d, "booking_value", ["time_slot"]), ["time_slot"])
     return g.select("time_slot", E.slot_order("time_slot").cast("int").alias("slot_order"),
-                    "n", "mean", "std", "min", F.col("_q")[0].alias("q1"),
-                    F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"), "max")
+                    "n", "mean", "std", "min", F.col("q")[0].alias("q1"),
+                    F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"), "max")
 
 
 # ---------------------------------------------------------------- places and zones

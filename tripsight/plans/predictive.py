@@ -166,8 +166,8 @@ def fit_completion_models(matrix: DataFrame, *, trees: int = 200, max_depth: int
 
     The logistic model uses an L2 penalty equal in strength to C = 1 on the
     class-weighted loss (regParam = 1 / training rows, as the weights sum
-    to the row count). Models can be saved (with their imputer and scaler)
-    under ``save_dir``.
+    to the row count). With ``save_dir``, the models are saved there, and the number of
+    training rows and their first and last booking time in its table ``training``.
     """
     feats = list(COMPLETION_FEATURES)
     train = _as_double(matrix.filter(F.col("split") == "train"), feats)
@@ -191,12 +191,26 @@ def fit_completion_models(matrix: DataFrame, *, trees: int = 200, max_depth: int
         models[name] = Pipeline(stages=_preprocess(feats) + [est]).fit(train)
         if key:
             _MODEL_CACHE[key] = models[name]
-        if save_dir:
-            models[name].write().overwrite().save(f"{save_dir.rstrip('/')}/{name}")
+    if save_dir:
+        save_models(models, save_dir)
+        train.agg(F.count(F.lit(1)).alias("rows"), F.min("booking_ts").alias("first_booking"),
+                  F.max("booking_ts").alias("last_booking")).write.mode("overwrite").parquet(f"{save_dir}/training")
     train.unpersist()
     return models
 
 
+def save_models(models: dict[str, PipelineModel], path: str) -> None:
+    """Write each model with its imputation and scaling under its name; ``PipelineModel.load`` reads it back."""
+    for name, model in models.items():
+        model.write().overwrite().save(f"{path}/{name}")
+
+
+def write_feature_tables(matrix: DataFrame, path: str) -> DataFrame:
+    """Write the train and the test rows of a feature matrix to folders of their own, and return both as read back."""
+    matrix.write.partitionBy("split").parquet(path)
+    return matrix.sparkSession.read.parquet(path).select(matrix.columns)
+
+
 def score_completion(matrix: DataFrame, models: dict[str, PipelineModel]) -> DataFrame:
     """Test-row probabilities of completion from each model."""
     feats = list(COMPLETION_FEATURES)
@@ -287,8 +301,8 @@ def fit_fare_models(matrix: DataFrame, *, trees: int = 200, max_depth: int = 10,
         models[name] = Pipeline(stages=_preprocess(FARE_FEATURES) + [est]).fit(train)
         if key:
             _MODEL_CACHE[key] = models[name]
-        if save_dir:
-            models[name].write().overwrite().save(f"{save_dir.rstrip('/')}/fare_{name}")
+    if save_dir:
+        save_models({f"fare_{name}": model for name, model in models.items()}, save_dir)
     train.unpersist()
     return models
 
