@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from tripsight.operators import clean as C
 from tripsight.operators import features as FS
+from tripsight.operators import places
+from tripsight.operators.activity import add_days, rolling_active
 from tripsight.plans import audit, customers, descriptive, diagnostic, inputs, operations
 from tripsight.operators.history import add_customer_history
 from tripsight.operators.merge import merge_export
@@ -179,6 +181,30 @@ def cohort_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.cohort_findings(customers.cohort_retention(inputs.feature_store(spark, data_dir)))
 
 
+def trip_attempt_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips that customers tried to book, with their attempts and whether they got a ride."""
+    return customers.trip_attempt_sessions(merge_booking_exports(spark, data_dir))
+
+
+def request_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ride requests with their customers' booking history at that moment."""
+    return customers.request_customer_history(inputs.feature_store(spark, data_dir), tables.requests(spark, data_dir))
+
+
+def rolling_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily, weekly and monthly active customers; the second half-year is added to the stored days of the first."""
+    rows, path = inputs.cleaned(spark, data_dir), scratch_path(spark, "active-customers")
+    later = F.coalesce(F.month("booking_ts") > 6, F.lit(False))
+    add_days(rows.where(~later), path)
+    add_days(rows.where(later), path)
+    return rolling_active(spark, path)
+
+
+def suggest_place_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probable zones of misspelt place names, for review."""
+    return places.suggest_place_zones(unmapped_locations(spark, data_dir), tables.zones(spark, data_dir))
+
+
 # ---- prescriptive
 cancelled_revenue_upper_bound = on_feature_store(prescriptive.cancelled_revenue_upper_bound)
 no_driver_hotspot_scenario = on_feature_store(prescriptive.no_driver_hotspot_scenario)
@@ -247,6 +273,17 @@ def write_feature_store(spark: SparkSession, data_dir: str, path: str) -> DataFr
     return spark.read.parquet(path)
 
 
+def write_customer_store(spark: SparkSession, data_dir: str, table: str, path: str, buckets: int = 200) -> DataFrame:
+    """Write the feature store as a table in buckets by customer.
+
+    Joins and groups by customer_id then read it without a shuffle. Files are sorted by customer within a bucket. An
+    account with very many bookings makes its bucket large; for work by month, ``write_feature_store`` suits better.
+    """
+    store = inputs.feature_store(spark, data_dir).repartition(buckets, "customer_id")
+    store.write.bucketBy(buckets, "customer_id").sortBy("customer_id").option("path", path).saveAsTable(table)
+    return spark.table(table)
+
+
 # ---- predictive
 def rolling_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature-store row with the customer's earlier rides and their rates."""
@@ -301,6 +338,11 @@ def model_comparison_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictive.model_comparison_gate(completion_classifier_metrics(spark, data_dir))
 
 
+def completion_auc_gap_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gap between both completion models' AUC, with its 95 % interval."""
+    return predictive.completion_auc_gap(*_completion(spark, data_dir))
+
+
 def completion_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top fifteen random-forest features by impurity importance."""
     _, models = _completion(spark, data_dir)

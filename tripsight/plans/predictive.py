@@ -225,6 +225,17 @@ def score_completion(matrix: DataFrame, models: dict[str, PipelineModel]) -> Dat
     return out
 
 
+def completion_auc_gap(matrix: DataFrame, models: dict[str, PipelineModel]) -> DataFrame:
+    """Whether the forest ranks test bookings better than the logistic model by more than chance."""
+    rows = _as_double(matrix.filter(F.col("split") == "test"), list(COMPLETION_FEATURES))
+    kept = ["label"]
+    for name, model in models.items():  # both scores end up on the same row
+        rows = model.transform(rows).withColumn(name, vector_to_array(F.col("probability"))[1])
+        kept.append(name)
+        rows = rows.select(*COMPLETION_FEATURES, *kept)
+    return EV.auc_gap_interval(rows.select(kept).checkpoint(), "random_forest", "logistic")
+
+
 def completion_classifier_metrics(scored: DataFrame) -> DataFrame:
     """Ranking and threshold metrics of each model on the test rows."""
     counts = EV.score_counts(scored, "probability", "label", by=["model"])
