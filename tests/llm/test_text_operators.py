@@ -164,3 +164,12 @@ def test_quality_tells_good_from_bad_held_out_rows(spark, prose):
     got = {r.doc_id: r.score for r in quality.quality_scores(docs, labels, ["source"]).collect()}
     assert len(got) == 601 and np.mean([(got[i] > 0.5) == bool(i % 2) for i in range(300, 600)]) > 0.95
     assert {r.score for r in quality.quality_scores(docs, labels.limit(0), ["source"]).collect()} == {0.5}
+
+
+def test_a_rare_source_without_labels_gets_a_weight(spark, prose):
+    """Good texts come from source s1, bad ones from s0; r1 and r0 have no labels and are rare, so only the text view can judge them."""
+    rows = [(i, prose(60, "aa" if i % 2 else "bb"), None, f"{'r' if i >= 5000 else 's'}{i % 2}", None) for i in [*range(3000), *range(5000, 5012)]]
+    docs = spark.createDataFrame(rows, DOCS)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(400)], "doc_id long, quality int")
+    scores = {r.doc_id: r.metadata_score for r in quality.quality_scores(docs, labels, ["source"]).collect()}
+    assert min(scores[i] for i in range(5001, 5012, 2)) > max(scores[i] for i in range(5000, 5012, 2)) + 0.05

@@ -1,9 +1,10 @@
 """Score document quality by co-training a text classifier and a metadata classifier.
 
 Each classifier sees one view of a document: its words, or its source,
-language and length. Both start from the labelled documents. In every round
-each gives the documents without a label that it is surest of to the other as
-further examples. In the end both are calibrated on labelled documents kept
+language and length. Both start from labelled documents. In every round
+each judges all documents and teaches the other with those that it is sure of. Such a
+lesson is a count of features by judgement, so it comes from the whole corpus and has
+a bounded size. In the end both are calibrated on labelled documents kept
 aside, and their log-odds are added for every document.
 """
 
@@ -25,19 +26,14 @@ META_BUCKETS = 1 << 10
 
 @dataclass
 class View:
-    """A linear classifier on a document's mean feature, with its calibration (slope, shift)."""
+    """A linear classifier on a document's mean feature; calibrated, it gives log-odds."""
 
     weights: np.ndarray
     bias: float = 0.0
-    slope: float = 1.0
-    shift: float = 0.0
 
     def raw(self, rows: Rows) -> np.ndarray:
         return rows.dot(self.weights) + self.bias
 
-    def log_odds(self, rows: Rows) -> np.ndarray:
-        return self.slope * self.raw(rows) + self.shift
-
 
 @dataclass
 class Rows:
@@ -81,15 +77,18 @@ def fit_view(rows: Rows, target: np.ndarray, weight: np.ndarray, buckets: int, s
     return view
 
 
-def calibrate(view: View, rows: Rows, target: np.ndarray) -> None:
-    """Fit slope and shift of the log-odds on labelled rows that the view hasn't learned from."""
-    raw = view.raw(rows)
-    scale = raw.std() or 1.0
-    x, place = np.column_stack([raw / scale, np.ones(len(raw))]), np.zeros(2)
+def calibrated(parts: list[View], rows: Rows, target: np.ndarray) -> View:
+    """Add up linear classifiers so that the sum gives the log-odds of labelled rows that they haven't learned from."""
+    raw = np.column_stack([view.raw(rows) for view in parts])
+    scale = np.where(raw.std(0) > 0, raw.std(0), 1)
+    x, place = np.column_stack([raw / scale, np.ones(len(raw))]), np.zeros(len(parts) + 1)
     for _ in range(30):  # Newton's method
         p = _sigmoid(x @ place)
-        place -= np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 1e-2 * np.eye(2), x.T @ (p - target) + 1e-2 * place)
-    view.slope, view.shift = float(place[0] / scale), float(place[1])
+        inner = (x * (p * (1 - p))[:, None]).T @ x + 1e-2 * np.eye(len(place))
+        place -= np.linalg.solve(inner, x.T @ (p - target) + 1e-2 * place)
+    slopes = place[:-1] / scale
+    return View(sum(w * view.weights for w, view in zip(slopes, parts, strict=True)),
+                float(sum(w * view.bias for w, view in zip(slopes, parts, strict=True)) + place[-1]))
 
 
 def word_shares(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -110,14 +109,12 @@ def metadata_buckets(columns: list[str], text: str) -> Column:
 
 
 def _sample(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, most: int) -> list:
-    """About most labelled and as many unlabelled documents, chosen by a hash of the key, as word shares."""
+    """About most labelled documents, chosen by a hash of the key, as word shares."""
     place = F.pmod(F.xxhash64(F.col(key), F.lit("quality")), F.lit(1_000_000)) / 1_000_000
     known = labels.where(F.col(label).isNotNull()).groupBy(key).agg(F.max(label).cast("int").alias("label"))
-    n_docs, n_known = docs.count(), known.count()
-    some = known.where(place < most / max(n_known, 1)).withColumnRenamed(key, "labelled")
-    near = docs.where(place < most / max(n_known, 1)).join(some, F.col(key) == F.col("labelled")).drop("labelled")
-    rest = docs.where(place >= 1 - most / max(n_docs, 1)).join(known.select(F.col(key).alias("labelled")), F.col(key) == F.col("labelled"), "left_anti")
-    chosen = near.unionByName(rest.withColumn("label", F.lit(None).cast("int")))
+    share = most / max(known.count(), 1)
+    some = known.where(place < share).withColumnRenamed(key, "labelled")
+    chosen = docs.where(place < share).join(some, F.col(key) == F.col("labelled")).drop("labelled")
 
     def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -130,53 +127,75 @@ def _sample(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str,
     return sorted(rows.collect(), key=lambda r: r.id * 0x9E3779B97F4A7C15 % 2**64)  # mixed, but the same each time
 
 
-def co_train(sample: list, rounds: int = 4, per_round: int = 200) -> tuple[View, View] | None:
+def _metadata_rows(metas: pa.Array) -> Rows:
+    first = np.r_[0, np.cumsum(pa.compute.list_value_length(metas).to_numpy())].astype(int)
+    return Rows(pa.compute.list_flatten(metas).to_numpy(), np.repeat(1 / np.diff(first), np.diff(first)), first)
+
+
+def lessons(docs: DataFrame, views: tuple[View, View], sure: float = 2.0) -> tuple[View, View]:
+    """What each view can learn from the other over all (text, meta) rows.
+
+    A row that one view gives log-odds beyond sure counts for the other as an example. The weight of a feature is the
+    logarithm of how much more often it comes with good examples than with bad ones.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = [np.zeros((2, WORD_BUCKETS)), np.zeros((2, META_BUCKETS))]
+        for batch in batches:
+            for at in range(0, len(batch), 1000):
+                part = batch.slice(at, 1000)
+                rows = Rows.of(list(word_shares(part.column(0)))), _metadata_rows(part.column(1))
+                odds = [view.raw(r) for view, r in zip(views, rows, strict=True)]
+                for total, own, other in zip(totals, rows, reversed(odds), strict=True):
+                    example = np.where(np.abs(other) > sure, other > 0, -1)[own.owners()]
+                    for kind in (0, 1):
+                        total[kind] += np.bincount(own.buckets[example == kind], own.shares[example == kind], total.shape[1])
+        for view, total in enumerate(totals):
+            kind, bucket = np.nonzero(total)
+            yield pa.record_batch([pa.array(np.full(len(kind), view)), pa.array(kind), pa.array(bucket), pa.array(total[kind, bucket])],
+                                  names=["view", "kind", "bucket", "n"])
+
+    found = docs.select("text", "meta").mapInArrow(count, "view long, kind long, bucket long, n double").groupBy("view", "kind", "bucket").agg(F.sum("n"))
+    totals = [np.ones((2, WORD_BUCKETS)), np.ones((2, META_BUCKETS))]
+    for view, kind, bucket, n in found.collect():  # no more rows than there are buckets, whatever the corpus
+        totals[view][kind, bucket] += n
+    return tuple(View(np.log(t[1] / t[1].sum()) - np.log(t[0] / t[0].sum())) for t in totals)
+
+
+def co_train(sample: list, docs: DataFrame, rounds: int = 2) -> tuple[View, View] | None:
     """Train both views; None unless there are labels of both kinds. Every fourth labelled row only calibrates."""
-    labelled = [r for r in sample if r.label is not None]
-    if len({r.label > 0 for r in labelled[1::4]} & {r.label > 0 for r in labelled[::4]}) < 2:
+    aside, learned = sample[::4], [r for i, r in enumerate(sample) if i % 4]
+    if len({r.label > 0 for r in learned} & {r.label > 0 for r in aside}) < 2:
         return None
-    aside = labelled[::4]
-    learned = [r for i, r in enumerate(labelled) if i % 4]
-    free = [r for r in sample if r.label is None]
     kinds = [(lambda r: (np.array(r.words), np.array(r.shares)), WORD_BUCKETS),
              (lambda r: (np.array(r.meta), np.full(len(r.meta), 1 / len(r.meta))), META_BUCKETS)]
-    everything = [Rows.of([of(r) for r in learned + free]) for of, _ in kinds]
-    target = np.array([float(r.label > 0) for r in learned] + [0.0] * len(free))
-    targets = [target.copy(), target.copy()]
-    weights = [np.r_[np.ones(len(learned)), np.zeros(len(free))] for _ in kinds]
-    for turn in range(rounds + 1):
-        views = [fit_view(rows, t, w, size) for rows, t, w, (_, size) in zip(everything, targets, weights, kinds, strict=True)]
-        if turn == rounds:
-            break
-        for mine, other in ((0, 1), (1, 0)):
-            odds = np.where(weights[other] > 0, 0, views[mine].raw(everything[mine]))
-            surest = np.argsort(-np.abs(odds), kind="stable")[:per_round]
-            surest = surest[np.abs(odds[surest]) > 2]
-            targets[other][surest], weights[other][surest] = odds[surest] > 0, 0.5
-    for view, (of, _) in zip(views, kinds, strict=True):
-        calibrate(view, Rows.of([of(r) for r in aside]), np.array([float(r.label > 0) for r in aside]))
-    return views[0], views[1]
+    target, kept = (np.array([float(r.label > 0) for r in rows]) for rows in (learned, aside))
+    kept_rows = [Rows.of([of(r) for r in aside]) for of, _ in kinds]
+    own = [fit_view(Rows.of([of(r) for r in learned]), target, np.ones(len(learned)), size) for of, size in kinds]
+    views = tuple(calibrated([view], rows, kept) for view, rows in zip(own, kept_rows, strict=True))
+    for _ in range(rounds):
+        learnt = lessons(docs, views)
+        views = tuple(calibrated([mine, new], rows, kept) for mine, new, rows in zip(own, learnt, kept_rows, strict=True))
+    return views
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame, metadata: list[str], key: str = "doc_id", text: str = "text",
                    label: str = "quality", most: int = 2000) -> DataFrame:
     """Score every document from 0 to 1: key, text_score, metadata_score and score.
 
-    The classifiers are fitted on about most labelled and most unlabelled documents; repeated labels of a key
+    The classifiers start from about most labelled documents and go on learning from all documents; repeated labels of a key
     count as the highest. Without labels of both kinds all scores are 0.5. Nulls are
     values like others; an empty text is judged by its metadata and the text view's bias.
     """
     docs = docs.select(F.col(key).alias(key), F.col(text).alias(text), metadata_buckets(metadata, text).alias("meta"))
-    views = co_train(_sample(docs, labels, key, text, label, most))
+    views = co_train(_sample(docs, labels, key, text, label, most), docs.select(F.coalesce(F.col(text), F.lit("")).alias("text"), "meta"))
 
     @F.arrow_udf("struct<text:double,metadata:double,score:double>")
     def judge(texts: pa.Array, metas: pa.Array) -> pa.Array:
         odds = np.zeros((2, len(texts)))
         if views and len(texts):
-            odds[0] = views[0].log_odds(Rows.of(list(word_shares(texts))))
-            first = np.r_[0, np.cumsum(pa.compute.list_value_length(metas).to_numpy())].astype(int)
-            flat = pa.compute.list_flatten(metas).to_numpy()
-            odds[1] = views[1].log_odds(Rows(flat, np.repeat(1 / np.diff(first), np.diff(first)), first))
+            odds[0] = views[0].raw(Rows.of(list(word_shares(texts))))
+            odds[1] = views[1].raw(_metadata_rows(metas))
         return pa.StructArray.from_arrays([pa.array(_sigmoid(o)) for o in (odds[0], odds[1], odds.sum(0))], names=["text", "metadata", "score"])
 
     found = docs.select(key, judge(F.coalesce(F.col(text), F.lit("")), F.col("meta")).alias("found"))
