@@ -39,7 +39,7 @@ def blobs(spark):
 
 
 def test_models_of_a_sweep_are_as_good_as_separate_fits(blobs):
-    found = clustering.kmeans_sweep(blobs, ["a", "b", "c"], range(2, 6), starts=5)
+    found = clustering.kmeans_sweep(blobs, "a", ["a", "b", "c"], range(2, 6), starts=5)
     assert [c.k for c in found] == [2, 3, 4, 5] and max(found, key=lambda c: c.silhouette).k == 4
     rows = VectorAssembler(inputCols=["a", "b", "c"], outputCol="features").transform(blobs)
     for c in found:
@@ -52,10 +52,17 @@ def test_models_of_a_sweep_are_as_good_as_separate_fits(blobs):
 def test_a_sweep_reads_the_rows_once_a_pass_for_all_models(blobs, monkeypatch):
     passes, sums = [], clustering.cluster_sums
     monkeypatch.setattr(clustering, "cluster_sums", lambda rows, models: passes.append(len(models)) or sums(rows, models))
-    clustering.kmeans_sweep(blobs, ["a", "b", "c"], range(2, 8), starts=10)
+    clustering.kmeans_sweep(blobs, "a", ["a", "b", "c"], range(2, 8), starts=10)
     assert passes[0] == passes[-1] == 60 and len(passes) <= 61
 
 
+def test_a_single_outlier_is_found(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "SEED_ROWS", 50)
+    rows = spark.range(3000).selectExpr("id", "IF(id = 1234, 900D, id % 7) AS a")
+    best = clustering.kmeans_sweep(rows, "id", ["a"], [2])[0]
+    assert sorted(best.centres[:, 0])[1] == 900 and best.inertia == pytest.approx(2999 * 4, rel=0.01)
+
+
 def test_missing_features_count_as_zero(spark):
     """Ratings 0 (missing), 0, 4 and 4 have mean 2 and deviation 2: two clusters fit exactly, and all other features are constant."""
     rows = [(f"c{i}", *[1.0] * 4, rating, *[1.0] * 3) for i, rating in enumerate([None, 0.0, 4.0, 4.0])]
