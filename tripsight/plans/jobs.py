@@ -20,6 +20,7 @@ from tripsight.operators.activity import add_days, rolling_active
 from tripsight.plans import audit, customers, descriptive, diagnostic, inputs, operations
 from tripsight.operators.history import add_customer_history
 from tripsight.operators.merge import merge_export
+from tripsight.operators.repositioning import driver_moves
 from tripsight.plans import forecasts, predictive, prescriptive, segmentation
 from tripsight.session import scratch_path
 from tripsight.sources import sinks, tables
@@ -267,6 +268,11 @@ def driver_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return operations.driver_performance(offers, inputs.typed(spark, data_dir))
 
 
+def driver_repositioning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moves of idle drivers between zones per weekday and hour, with the fewest kilometres driven empty."""
+    return driver_moves(inputs.feature_store(spark, data_dir))
+
+
 def write_feature_store(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
     """Write the feature store by booking month and read it back, so that reports needn't clean the export again."""
     sinks.write_table(inputs.feature_store(spark, data_dir), path, partition_by=["booking_month"])
@@ -459,3 +465,13 @@ def stream_hourly_booking_counts(spark: SparkSession, data_dir: str) -> DataFram
                                            f"{run}/out", f"{run}/checkpoint")
     q.awaitTermination()
     return streams.read_hourly_counts(spark, f"{run}/out")
+
+
+def stream_wait_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts for customers and drivers whose vehicle takes too long to the pickup, from the arriving export stream."""
+    run = scratch_path(spark, "stream-alerts")
+    offers = spark.read.parquet(tables.table_path(data_dir, "driver_offers"))
+    q = streams.start_wait_alert_stream(spark, tables.table_path(data_dir, tables.BOOKINGS), offers,
+                                        f"{run}/out", f"{run}/checkpoint")
+    q.awaitTermination()
+    return streams.read_wait_alerts(spark, f"{run}/out")
