@@ -356,6 +356,14 @@ def completion_feature_importances(spark: SparkSession, data_dir: str) -> DataFr
     return spark.createDataFrame(rows, "rank int, feature string, importance double")
 
 
+def completion_boosted_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completion probability of each test booking by boosted trees, with what each feature added to it.
+
+    The model is saved, and beside it the mean contribution of each feature.
+    """
+    return predictive.completion_boosted_model(completion_feature_matrix(spark, data_dir), scratch_path(spark, "boosted-model"))
+
+
 def _fare(spark: SparkSession, data_dir: str):
     matrix = predictive.fare_matrix(inputs.feature_store(spark, data_dir))
     key = _data_version(spark, data_dir)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tripsight import schema as S
 from tripsight.functions import expressions as E
+from tripsight.operators import boosting
 from tripsight.operators import encoding as ENC
 from tripsight.operators import evaluation as EV
 from tripsight.operators.history import add_customer_history
@@ -225,6 +226,21 @@ def score_completion(matrix: DataFrame, models: dict[str, PipelineModel]) -> Dat
     return out
 
 
+def completion_boosted_model(matrix: DataFrame, path: str) -> DataFrame:
+    """Fit boosted trees on the train rows and explain the score of every test row.
+
+    Under ``path``, model holds the fitted model, scores the test rows and contributions each feature's mean contribution.
+    """
+    feats = list(COMPLETION_FEATURES)
+    model = boosting.fit_boosted_trees(matrix.filter(F.col("split") == "train"), feats)
+    save_models({"model": model}, path)
+    scored = boosting.explained_scores(matrix.filter(F.col("split") == "test").drop("split"), feats, f"{path}/model")
+    scored.select("booking_id", "booking_ts", "label", "probability", "base_score", "contributions").write.parquet(f"{path}/scores")
+    scored = matrix.sparkSession.read.parquet(f"{path}/scores")
+    boosting.mean_contributions(scored, feats).write.parquet(f"{path}/contributions")
+    return scored
+
+
 def completion_auc_gap(matrix: DataFrame, models: dict[str, PipelineModel]) -> DataFrame:
     """Whether the forest ranks test bookings better than the logistic model by more than chance."""
     rows = _as_double(matrix.filter(F.col("split") == "test"), list(COMPLETION_FEATURES))
