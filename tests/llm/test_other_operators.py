@@ -29,6 +29,17 @@ def test_chat_sequences_read_back(spark):
     assert written <= len(TURNS)
 
 
+def test_a_long_chat_attends_to_one_stretch(spark):
+    said = [(conv, turn, "user" if turn % 2 else "assistant", f"made up {conv if turn > 1990 else 0} {turn}")
+            for conv in (1, 2) for turn in range(2000)]
+    turns = spark.createDataFrame(said, "conv_id long, turn int, role string, text string").coalesce(1)
+    row = chat.pack_conversations(turns, max_tokens=1 << 20).first()
+    assert len(row.conversations) == 2 and len(row.turns) == 2009
+    assert [len(row.turns[c.turn].attends) for c in row.conversations] == [1, 2]
+    found = {r.conv_id: (r.n_turns, r.loss_chars) for r in chat.audit_sequences(chat.pack_conversations(turns)).collect()}
+    assert found == {conv: (2000, sum(len(t[3]) for t in said if t[0] == conv and t[2] == "assistant")) for conv in (1, 2)}
+
+
 def test_no_conversations(spark):
     empty = spark.createDataFrame([], "conv_id long, turn int, role string, text string")
     assert chat.audit_sequences(chat.pack_conversations(empty)).count() == 0

@@ -4,7 +4,8 @@ Conversations are put in the order of their turns' hashes, which is the
 depth-first order of the tree of all beginnings. Consecutive ones fill a
 sequence up to a bounded length. In it a turn that several conversations share
 is written once; every turn knows the positions its tokens continue from and
-the intervals of the turns before it, which are all it may attend to.
+the intervals of itself and the turns before it, which are all it may attend to.
+Turns that follow each other in the sequence share an interval.
 
 A turn reads ``<|im_start|>role``, a line break, its text, ``<|im_end|>`` and a
 line break. In texts a backslash goes into every ``<|``, and one more where there are some.
@@ -14,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -64,9 +66,11 @@ class Sequence:
         for turn, (tokens, low, high) in zip(turns[len(self.path):], encoded, strict=True):
             before = self.turns[self.path[-1][1]]["attends"] if self.path else []
             start, depth = len(self.tokens), sum(a["end"] - a["start"] for a in before)
+            end = start + len(tokens)
+            follows = bool(before) and before[-1]["end"] == start
+            attends = [*before[:-1], {"start": before[-1]["start"], "end": end}] if follows else [*before, {"start": start, "end": end}]
             self.path.append((turn, len(self.turns)))
-            self.turns.append({"start": start, "end": start + len(tokens), "loss_start": start + low, "loss_end": start + high,
-                               "attends": [*before, {"start": start, "end": start + len(tokens)}]})
+            self.turns.append({"start": start, "end": end, "loss_start": start + low, "loss_end": start + high, "attends": attends})
             self.tokens += tokens
             self.positions += range(depth, depth + len(tokens))
         self.conversations.append({"conv_id": conv_id, "turn": self.path[-1][1]})
@@ -125,8 +129,9 @@ def read_conversation(sequence: dict, turn: int, encoding) -> tuple[str, list[tu
     places = sequence["turns"][turn]["attends"]
     text = encoding.decode([t for p in places for t in sequence["tokens"][p["start"]:p["end"]]])
     turns = [(_role(m[1]), unescape(m[2])) for m in re.finditer(r"<\|im_start\|>([^\n]*)\n(.*?)<\|im_end\|>\n", text, re.DOTALL)]
-    by_start = {t["start"]: t for t in sequence["turns"]}
-    trained = [sequence["tokens"][t["loss_start"]:t["loss_end"]] for t in (by_start[p["start"]] for p in places)]
+    at = lambda place: bisect_left(sequence["turns"], place, key=lambda t: t["start"])
+    said = [t for p in places for t in sequence["turns"][at(p["start"]):at(p["end"])]]
+    trained = [sequence["tokens"][t["loss_start"]:t["loss_end"]] for t in said]
     return text, turns, "".join(unescape(encoding.decode(part)) for part in trained)
 
 
