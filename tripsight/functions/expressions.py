@@ -30,19 +30,13 @@ def strip_quotes(c: str | Column) -> Column:
 def parse_booking_ts(date: str | Column, time: str | Column) -> Column:
     """Trimmed date + ' ' + trimmed time read as yyyy-MM-dd HH:mm:ss, else null.
 
-    The text must match the fixed-width pattern exactly; its fields are then
-    cut by position and assembled with ``try_make_timestamp_ntz``, which
-    gives null for impossible dates and hours. The result never depends on
-    the session time zone.
+    A cast to a timestamp without time zone takes many other forms too, so the
+    text must match the fixed-width pattern. Impossible dates and hours give
+    null. The result never depends on the session time zone.
     """
     text = F.concat(F.trim(col(date)), F.lit(" "), F.trim(col(time)))
     pattern = r"^\d{4}-\d{2}-\d{2} \d{2}:[0-5]\d:[0-5]\d$"
-
-    def field(start: int, length: int) -> Column:
-        return F.substring(text, start, length).cast("int")
-
-    return F.when(text.rlike(pattern), F.try_make_timestamp_ntz(
-        field(1, 4), field(6, 2), field(9, 2), field(12, 2), field(15, 2), field(18, 2)))
+    return F.when(text.rlike(pattern), text.try_cast("timestamp_ntz"))
 
 
 def to_double(c: str | Column) -> Column:
