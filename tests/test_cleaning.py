@@ -101,3 +101,15 @@ def test_results_do_not_depend_on_partitioning(spark, data_root):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     key = lambda r: tuple(str(v) for v in r)
     assert sorted(one, key=key) == sorted(other, key=key)
+
+
+def test_csv_exports_keep_quotes_and_line_breaks_and_can_be_shared_by_tasks(spark, tmp_path):
+    rows = [raw_row(booking_id=f'"B{i}"', driver_cancellation_reason="late, \n twice" if i == 1 else "said \"no\"") for i in range(3)]
+    lines = [",".join(S.RAW_COLUMNS)] + [",".join('"' + cell.replace('"', '""') + '"' for cell in row) for row in rows]
+    broken, plain = tmp_path / "broken.csv", tmp_path / "plain.csv"
+    broken.write_text("\n".join(lines) + "\n")
+    assert {tuple(r) for r in tables.read_raw_bookings(spark, str(broken)).collect()} == set(rows)
+    plain.write_text("\n".join([lines[0]] + [lines[1]] * 60_000) + "\n")
+    shared = tables.read_raw_bookings(spark, str(plain), line_breaks=False)
+    assert shared.rdd.getNumPartitions() > 1 == tables.read_raw_bookings(spark, str(plain)).rdd.getNumPartitions()
+    assert [tuple(r) for r in shared.distinct().collect()] == [rows[0]] and shared.count() == 60_000

@@ -37,17 +37,19 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_raw_bookings(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
+def read_raw_bookings(spark: SparkSession, path: str, fmt: str | None = None, line_breaks: bool = True) -> DataFrame:
     """Raw booking export with every column as text.
 
     ``fmt`` is 'parquet' or 'csv'; by default it follows the file suffix.
+    With ``line_breaks``, CSV cells in quotes may hold line breaks, but each file is read by one task.
+    Set it to False for large CSV files without such cells, which many tasks can then share.
     A missing path raises Spark's PATH_NOT_FOUND error.
     """
     fmt = fmt or ("csv" if path.lower().endswith(".csv") else "parquet")
     reader = spark.read.schema(S.RAW_SCHEMA)
     if fmt == "csv":
         df = (reader.option("header", True).option("quote", '"').option("escape", '"')
-              .option("multiLine", True).csv(path))
+              .option("multiLine", line_breaks).csv(path))
     else:
         df = reader.parquet(path)
     return df.select(*S.RAW_COLUMNS)
