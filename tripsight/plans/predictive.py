@@ -229,6 +229,9 @@ def score_completion(matrix: DataFrame, models: dict[str, PipelineModel]) -> Dat
 def completion_boosted_model(matrix: DataFrame, path: str) -> DataFrame:
     """Fit boosted trees on the train rows and explain the score of every test row.
 
+    Trip times are missing for rides that never ran, and trees can tell the median that stands in for them. Where avg_ctat
+    contributes most, the score mainly says whether the ride took place, which isn't known beforehand.
+
     Under ``path``, model holds the fitted model, scores the test rows and contributions each feature's mean contribution.
     """
     feats = list(COMPLETION_FEATURES)
