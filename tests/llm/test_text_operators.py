@@ -1,13 +1,15 @@
 """Text operators against brute force, round trips and held-out rows, on made-up texts."""
 
 import re
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tripsight.llm import decontamination, language, mixing, near_duplicates, quality, secrets, tokens, words
+from tripsight.llm import components, decontamination, language, mixing, near_duplicates, quality, secrets, tokens, words
 
 DOCS = "doc_id long, text string, lang string, source string, extra string"
 
@@ -48,6 +50,20 @@ def test_near_duplicates_match_brute_force(spark, prose, k, percent):
     assert got == brute_components(texts, k, percent)
 
 
+def test_near_duplicates_store_little_beside_the_texts(spark, prose, monkeypatch):
+    texts = [prose(300) for _ in range(300)]
+    stored = []
+
+    def written(df, name):
+        found = components.written(df, name)
+        stored.append(sum(Path(urlparse(f).path).stat().st_size for f in found.inputFiles()))
+        return found
+
+    monkeypatch.setattr(near_duplicates, "written", written)
+    near_duplicates.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).count()
+    assert stored and max(stored) < sum(map(len, texts)) / 10
+
+
 def test_near_duplicates_of_no_rows(spark):
     assert near_duplicates.near_duplicates(spark.createDataFrame([], DOCS)).count() == 0
 

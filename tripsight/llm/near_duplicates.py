@@ -136,6 +136,11 @@ def _slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.
         yield from (batch.slice(at, rows) for at in range(0, len(batch), rows))
 
 
+def _name(members: np.ndarray) -> int:
+    """A set's name, which equal sets share."""
+    return int(mix(np.array([mix(members).sum(dtype=np.uint64) + np.uint64(len(members))]))[0].view(np.int64))
+
+
 def _points(sets: list[np.ndarray]) -> np.ndarray:
     """Members counted by group; the hash's top bits name the group."""
     return np.array([np.bincount((s >> np.uint64(58)).astype(np.int64), minlength=GROUPS) for s in sets], np.int32)
@@ -205,29 +210,36 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, key: str
     docs = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     common = common_members(docs, words)
 
-    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = filter_bits(common)
-        seen: set[int] = set()  # equal sets in a task need their keys once
+    def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
-            sizes, names, keys = [], [], []
+            sizes, names = [], []
             for members in shingle_sets(batch.column(1), words):
-                name = int(mix(np.array([mix(members).sum(dtype=np.uint64) + np.uint64(len(members))]))[0].view(np.int64))
                 sizes.append(len(members))
-                names.append(name if len(members) else None)
+                names.append(_name(members) if len(members) else None)
+            yield pa.record_batch([batch.column(0).cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(names, pa.int64())],
+                                  names=["key", "n", "set"])
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = filter_bits(common)
+        seen: set[int] = set()  # equal sets in a task need their keys once
+        for batch in _slices(batches):
+            names, keys = [], []
+            for members in shingle_sets(batch.column(0), words):
+                name = _name(members)
                 if name in seen or not len(members):
-                    keys.append(None)
                     continue
                 rare = members[~maybe_held(bits, members)]
+                names.append(name)
                 keys.append(block_keys(members, rare, classes, percent).view(np.int64))
                 seen.add(name)
                 if len(seen) > 200_000:
                     seen.clear()
-            yield pa.record_batch([batch.column(0).cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(names, pa.int64()),
-                                   pa.array(keys, pa.list_(pa.int64()))], names=["key", "n", "set", "keys"])
+            yield pa.record_batch([pa.array(names, pa.int64()), pa.array(keys, pa.list_(pa.int64()))], names=["set", "keys"])
 
-    rows = written(docs.mapInArrow(features, "key long, n long, set long, keys array<long>"), "features")
+    rows = written(docs.mapInArrow(named, "key long, n long, set long"), "sets")
     same = Window.partitionBy("block")
-    met = (rows.select("set", F.explode("keys").alias("block"))
+    # Keys take as much room as the texts, so they go straight into the shuffle and are never stored besides.
+    met = (docs.select("text").mapInArrow(keyed, "set long, keys array<long>").select("set", F.explode("keys").alias("block"))
            .withColumn("first", F.min("set").over(same)).where("set != first").select("set", "first").distinct())
     around = connected_components(met, "set", "first")
 
