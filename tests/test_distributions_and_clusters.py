@@ -96,3 +96,4 @@ def test_saved_completion_models_score_the_same(spark, tmp_path):
     score = lambda m: sorted(map(tuple, predictive.score_completion(matrix, m).collect()))
     assert score(models) == score(saved) and len(score(saved)) == 80
     assert tuple(spark.read.parquet(str(tmp_path / "models/training")).first()) == (80, day, day + dt.timedelta(hours=79))
+    assert models["random_forest"].stages[-1].getCacheNodeIds()  # or every level would walk each tree from its root again
