@@ -97,3 +97,16 @@ def test_saved_completion_models_score_the_same(spark, tmp_path):
     assert score(models) == score(saved) and len(score(saved)) == 80
     assert tuple(spark.read.parquet(str(tmp_path / "models/training")).first()) == (80, day, day + dt.timedelta(hours=79))
     assert models["random_forest"].stages[-1].getCacheNodeIds()  # or every level would walk each tree from its root again
+
+
+def test_stored_scores_run_the_model_once(spark):
+    runs = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def model(x):
+        runs.add(1)
+        return x / 10
+
+    scored = predictive.stored_scores(spark.range(10).select((F.col("id") % 2).alias("label"), model("id").alias("probability")))
+    assert scored.where("probability >= 0.5").count() == 5 and scored.groupBy("label").avg("probability").count() == 2
+    assert runs.value == 10
