@@ -34,3 +34,11 @@ def test_rows_of_a_large_account_are_spread(shuffled, monkeypatch):
     firm, nobody = plain["b7"], plain["b305"]
     assert (firm.eda_customer_total_rides, firm.eda_customer_completed_rides, firm.first_booking_date) == (300, 100, at)
     assert (nobody.eda_customer_total_rides, nobody.eda_customer_ocv, nobody.first_booking_date) == (0, 0.0, None)
+
+
+def test_history_knows_the_first_ride(spark):
+    at = dt.datetime(2024, 5, 1)
+    rows = [("b1", "c1", at + dt.timedelta(days=3)), ("b2", "c1", at), ("b3", "c1", None), ("b4", None, at), ("b5", "c2", None)]
+    df = spark.createDataFrame(rows, "booking_id string, customer_id string, booking_ts timestamp_ntz")
+    got = {r.booking_id: r.prior_first for r in history.prior_history(df, {}, first=True).collect()}
+    assert got == {"b1": at, "b2": at, "b3": at, "b4": None, "b5": None}
