@@ -42,3 +42,18 @@ def test_history_knows_the_first_ride(spark):
     df = spark.createDataFrame(rows, "booking_id string, customer_id string, booking_ts timestamp_ntz")
     got = {r.booking_id: r.prior_first for r in history.prior_history(df, {}, first=True).collect()}
     assert got == {"b1": at, "b2": at, "b3": at, "b4": None, "b5": None}
+
+
+def test_chosen_rows_settle_the_centres_before_all_rows_are_read(spark, monkeypatch):
+    rows = spark.range(4000).selectExpr("id", "id % 5 * 10 + rand(3) AS a", "id % 3 * 7 + rand(4) AS b").cache()
+    passes, sums = [], clustering.cluster_sums
+    monkeypatch.setattr(clustering, "cluster_sums", lambda rows, models: passes.append(1) or sums(rows, models))
+    clustering.kmeans_sweep(rows, "id", ["a", "b"], range(2, 8), starts=4)
+    assert len(passes) <= 3  # all rows are among the chosen ones here
+
+
+def test_customers_are_stored_once_for_all_passes(spark):
+    rows = [(f"c{i % 7}", True, float(i), 4.0, "Auto", "Morning") for i in range(30)]
+    fs = spark.createDataFrame(rows, "customer_id string, is_completed boolean, booking_value double, driver_rating double, vehicle_type string, time_slot string")
+    found = segmentation.customer_cluster_features(fs)
+    assert found.count() == 7 and found.inputFiles()
