@@ -57,3 +57,12 @@ def test_customers_are_stored_once_for_all_passes(spark):
     fs = spark.createDataFrame(rows, "customer_id string, is_completed boolean, booking_value double, driver_rating double, vehicle_type string, time_slot string")
     found = segmentation.customer_cluster_features(fs)
     assert found.count() == 7 and found.inputFiles()
+
+
+def test_versions_of_a_booking_differ_by_where_a_value_stands(spark):
+    values = [{"pickup_location": "x"}, {"drop_location": "x"}, {"avg_vtat": 0.0}, {"avg_vtat": -0.0}, {}, {}]
+    rows = [tuple({"booking_id": "b", **v}.get(n) for n in S.CLEAN_NAMES) for v in values]
+    typed = spark.createDataFrame(rows, ", ".join(f"{n} {t}" for n, t in S.CLEAN_COLUMNS))
+    found = audit.duplicate_booking_records(typed)
+    assert [tuple(r) for r in found.collect()] == [("b", 6, 4)]
+    assert "pickup_location" not in found._jdf.queryExecution().optimizedPlan().toString().split("Project")[0]  # short keys
