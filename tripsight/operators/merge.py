@@ -13,9 +13,10 @@ def current_bookings(rows: DataFrame) -> DataFrame:
 
     The latest booking time wins. Ties go to the larger value in the first column that differs,
     and null is smaller than any value. So the order of rows and of merges doesn't matter.
+    Few bookings repeat, so rows are dealt out by booking before they are sorted and compared, not sorted twice.
     """
     others = [c for c in S.CLEAN_NAMES if c not in ("booking_id", "booking_ts")]
-    return (rows.where("booking_id IS NOT NULL").groupBy("booking_id")
+    return (rows.where("booking_id IS NOT NULL").repartition("booking_id").groupBy("booking_id")
                 .agg(F.max(F.struct("booking_ts", *others)).alias("row"))
                 .select("booking_id", "row.*").select(S.CLEAN_NAMES))
 
