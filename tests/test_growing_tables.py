@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripsight import schema as S
 from tripsight.operators import clustering, features, history
-from tripsight.plans import audit, segmentation
+from tripsight.plans import audit, predictive, segmentation
 
 
 @pytest.fixture
@@ -66,3 +66,20 @@ def test_versions_of_a_booking_differ_by_where_a_value_stands(spark):
     found = audit.duplicate_booking_records(typed)
     assert [tuple(r) for r in found.collect()] == [("b", 6, 4)]
     assert "pickup_location" not in found._jdf.queryExecution().optimizedPlan().toString().split("Project")[0]  # short keys
+
+
+def test_request_scores_read_the_bookings_twice(spark):
+    at, read = dt.datetime(2024, 5, 1), spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(done):
+        read.add(1)
+        return done
+
+    rows = [(at + dt.timedelta(hours=i), ["Auto", "Bike"][i % 2], f"p{i % 3}", f"p{i % 4}", i % 5 > 1) for i in range(100)]
+    fs = spark.createDataFrame(rows, "booking_ts timestamp_ntz, vehicle_type string, pickup_location string, drop_location string, is_completed boolean")
+    asked = spark.createDataFrame([(1, "c", at, "Auto", "p1", None)] * 2, "request_id long, customer_id string, requested_at timestamp_ntz, "
+                                  "vehicle_type string, pickup_location string, drop_location string")
+    scores = predictive.score_ride_requests(fs.withColumn("is_completed", counted("is_completed")), asked).collect()
+    assert len(scores) == 1 and 0 < scores[0].completion_probability < 1
+    assert read.value == 2 * len(rows)  # for the place encoding and for the training rows
