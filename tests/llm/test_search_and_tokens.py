@@ -41,6 +41,19 @@ def test_a_new_pair_can_come_before_equal_ones():
     rng = random.Random(1)
     words = [bytes(rng.choice(b"abc") for _ in range(rng.randrange(1, 15))) for _ in range(3000)]
     assert byte_pairs.replay_merges(words, ranks) == [[w] if w in ranks else plain(w) for w in words]
+    cut = [w for w in words if w not in ranks]
+    assert byte_pairs.Merges(ranks).replay(cut) == [np.array([ranks[t] for t in plain(w)], "<u4").tobytes() for w in cut]
+
+
+def test_words_of_common_length_need_no_index(monkeypatch):
+    """Building the index costs a Python step for each byte, so only very long words may be left to it."""
+    indexed = []
+    monkeypatch.setattr(byte_pairs, "replay_merges", lambda words, ranks, f=byte_pairs.replay_merges: indexed.extend(words) or f(words, ranks))
+    path = tokens.vocabulary_path()
+    texts = ["Wqzrt ñgaasll 😀😀 xkq " + "qz" * 50, "zzqqj"]
+    found = byte_pairs.Encoder(byte_pairs.load_ranks(path)).encode(texts)
+    assert found == [np.array(tokens.load_encoding(path).encode_ordinary(t), "<u4").tobytes() for t in texts]
+    assert indexed == [b" " + b"qz" * 50]
 
 
 def test_documents_query_digests_ids_and_bytes(spark, tmp_path):

@@ -1,9 +1,10 @@
 """Byte-level byte-pair encoding and decoding by replaying a vocabulary's merges over many words at once.
 
-A text is split into words by the vocabulary's pattern, and equal words are
-encoded once. For all words that are new to a task, an index from each pair's
-rank to the places where the pair stands is built. Merges are then applied in
-rank order to all their places, and only the pairs on either side of a merged place are looked up anew.
+A text is cut where white space begins, and the pieces into words by the vocabulary's pattern.
+Equal pieces and equal words are encoded once. All words of one length that are new to a task are merged side by side: each step
+applies the next merge of every word, and only the pairs on either side of a merged place are looked up anew.
+Very long words would take too many such steps. For them an index from each pair's
+rank to the places where the pair stands is built, and merges are applied in rank order to all their places.
 
 Each task keeps its own index: one over the whole corpus would have every word of
 every text shuffled to find its tokens, which costs far more than encoding a common word once a task.
@@ -26,10 +27,12 @@ from pyspark.sql import functions as F
 
 from tripsight.llm.tokens import PRE_TOKENS, vocabulary_path
 
-STRETCH = 1 << 16  # characters split at a time
-NEW_WORDS = 1 << 16  # words in one index
-KNOWN_WORDS = 1 << 19  # words whose tokens a task keeps
-_CUT = re.compile(r"[!-~](?=[ \n])")  # here a word always ends
+NEW_WORDS = 1 << 16  # words merged at a time
+KNOWN_CHARS = 1 << 22  # characters of words and pieces whose tokens a task keeps
+LONG_WORD = 64  # bytes of a word from which on the index is faster
+NO_PAIR = np.int64(1 << 62)  # ranks behind every merge
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"  # what the vocabularies' pattern takes for white space
+_PIECES = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+").findall  # where white space begins, a word always ends
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -107,41 +110,102 @@ def replay_merges(words: list[bytes], ranks: dict[bytes, int]) -> list[list[byte
     return found
 
 
+class Merges:
+    """A vocabulary's merges in a form in which many pairs are looked up at once."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        rank_of = ranks.get
+        made = {}
+        for token, rank in ranks.items():
+            for i in range(1, len(token)):
+                left, right = rank_of(token[:i]), rank_of(token[i:])
+                if left is not None and right is not None:
+                    made[left << 32 | right] = rank
+        self.pairs = np.array([*sorted(made), NO_PAIR])
+        self.made = np.array([*map(made.__getitem__, sorted(made)), NO_PAIR])
+        self.single = np.array([ranks[bytes([byte])] for byte in range(256)])
+
+    def of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each pair of tokens, NO_PAIR if they don't merge."""
+        pairs = left << 32 | right
+        places = np.searchsorted(self.pairs, pairs)
+        return np.where(self.pairs[places] == pairs, self.made[places], NO_PAIR)
+
+    def replay(self, words: list[bytes]) -> list[bytes]:
+        """The token ids, as little-endian 32-bit integers, of words that aren't tokens as a whole.
+
+        In each word the pair with the lowest rank is merged first, and of equal pairs the leftmost.
+        """
+        found, by_length = [b""] * len(words), defaultdict(list)
+        for i, word in enumerate(words):
+            by_length[len(word)].append(i)
+        for length, some in by_length.items():
+            # A column for each word, a row for each part or pair. As each step merges one pair of every word, all keep the same length.
+            parts = self.single[np.frombuffer(b"".join([words[i] for i in some]), np.uint8)].reshape(-1, length).T
+            due, home = self.of(parts[:-1], parts[1:]), np.array(some)
+            while len(home):
+                place = due.argmin(axis=0)
+                rank = due[place, np.arange(len(home))]
+                if (ended := rank == NO_PAIR).any():
+                    ids, size = parts[:, ended].T.astype("<u4").tobytes(), 4 * len(parts)
+                    for n, i in enumerate(home[ended].tolist()):
+                        found[i] = ids[n * size:(n + 1) * size]
+                    parts, due, home, place, rank = parts[:, ~ended], due[:, ~ended], home[~ended], place[~ended], rank[~ended]
+                word, row = np.arange(len(home)), np.arange(len(parts) - 1)[:, None]
+                parts = np.where(row > place, parts[1:], parts[:-1])
+                parts[place, word] = rank
+                due = np.where(row[:-1] > place, due[1:], due[:-1])
+                for at in (place - 1, place):  # the pairs on either side of the merged place
+                    held = (at >= 0) & (at < len(due))
+                    at, column = at[held], word[held]
+                    due[at, column] = self.of(parts[at, column], parts[at + 1, column])
+        return found
+
+
 class Encoder:
-    """Encodes texts one after another and keeps the tokens of words that it has met."""
+    """Encodes texts one after another and keeps the tokens of words and pieces that it has met."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = PRE_TOKENS):
         import regex
 
-        self.ranks, self.split, self.known = ranks, regex.compile(pattern).findall, {}
+        self.ranks, self.split, self.known, self.held = ranks, regex.compile(pattern).findall, {}, 0
         self.ids = {token: rank.to_bytes(4, "little") for token, rank in ranks.items()}
-
-    def _learn(self, words: list[str]) -> None:
-        if len(self.known) > KNOWN_WORDS:
+        self.merges = Merges(ranks)
+
+    def _merge(self, words: list[str]) -> None:
+        short, long = {}, {}
+        for word in words:
+            coded = word.encode()
+            if coded in self.ids:
+                self.known[word] = self.ids[coded]
+            else:
+                (short if len(coded) < LONG_WORD else long)[word] = coded
+        self.known.update(zip(short, self.merges.replay([*short.values()]), strict=True))
+        for word, tokens in zip(long, replay_merges([*long.values()], self.ranks), strict=True):
+            self.known[word] = b"".join(map(self.ids.__getitem__, tokens))
+
+    def _learn(self, pieces: set[str]) -> None:
+        if self.held > KNOWN_CHARS:
             self.known.clear()
-        new = list(set(words).difference(self.known))
-        for i in range(0, len(new), NEW_WORDS):
-            some = new[i:i + NEW_WORDS]
-            for word, tokens in zip(some, replay_merges([w.encode() for w in some], self.ranks), strict=True):
-                self.known[word] = b"".join(map(self.ids.__getitem__, tokens))
+            self.held = 0
+        new = list(pieces.difference(self.known))
+        words = [self.split(piece) for piece in new]
+        unmet = list({word for some in words for word in some}.difference(self.known))
+        for i in range(0, len(unmet), NEW_WORDS):
+            self._merge(unmet[i:i + NEW_WORDS])
+        known = self.known.__getitem__
+        self.known.update([(piece, b"".join(map(known, some))) for piece, some in zip(new, words, strict=True)])
+        self.held += sum(map(len, new)) + sum(map(len, unmet))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's token ids as little-endian 32-bit integers."""
-        stretches, first = [], [0]
-        for text in texts:
-            start = 0
-            while start < len(text):
-                cut = _CUT.search(text, start + STRETCH)
-                end = cut.end() if cut else len(text)
-                stretches.append(self.split(text[start:end]))
-                start = end
-            first.append(len(stretches))
-        self._learn([word for words in stretches for word in words])
+        pieces = [_PIECES(text) for text in texts]
+        self._learn(set().union(*pieces))
         known = self.known.__getitem__
-        return [b"".join(b"".join(map(known, words)) for words in stretches[a:b]) for a, b in zip(first[:-1], first[1:], strict=True)]
+        return [b"".join(map(known, some)) for some in pieces]
 
 
-def _few(texts: pa.Array, most: int = 1 << 19) -> Iterator[list[str]]:
+def _few(texts: pa.Array, most: int = 1 << 21) -> Iterator[list[str]]:
     """The texts in lists of about most characters, at least one in each; null is an empty text."""
     some, held = [], 0
     for text in texts:
