@@ -349,8 +349,8 @@ def fit_fare_models(matrix: DataFrame, *, trees: int = 200, max_depth: int = 10,
                                 standardization=False)
                if name == "linear" else
                RandomForestRegressor(featuresCol="features", labelCol="label", numTrees=trees,
-                                     maxDepth=max_depth, featureSubsetStrategy="all", seed=seed))
-        models[name] = Pipeline(stages=_preprocess(FARE_FEATURES) + [est]).fit(train)
+                                     maxDepth=max_depth, featureSubsetStrategy="all", seed=seed, cacheNodeIds=True))
+        models[name] = _fitted(est, FARE_FEATURES, train)
         if key:
             _MODEL_CACHE[key] = models[name]
     if save_dir:
